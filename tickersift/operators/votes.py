@@ -67,18 +67,22 @@ def vote_probabilities(outputs: DataFrame, num_classes: int = NUM_CLASSES) -> Co
 
 
 def soft_vote(outputs: DataFrame, members: DataFrame, keep_fold: bool = True,
-              num_classes: int = NUM_CLASSES) -> DataFrame:
+              num_classes: int = NUM_CLASSES, with_members: bool = False) -> DataFrame:
     """Weighted mean of member probabilities per post, weights renormalised over the members present.
 
-    ``outputs`` holds one row per (post_id, member). Returns post_id, [fold], probabilities, label.
+    ``outputs`` holds one row per (post_id, member). Returns post_id, [fold], probabilities, label and,
+    with ``with_members``, the number of members that voted.
     """
     voted = outputs.join(checked_members(members), "member").select(
         "post_id", "fold", "weight", vote_probabilities(outputs, num_classes).alias("p"))
     sums = [F.sum(F.col("weight") * F.element_at("p", k + 1)).alias(f"s{k}") for k in range(num_classes)]
-    agg = voted.groupBy("post_id").agg(F.sum("weight").alias("w"), F.min("fold").alias("fold"), *sums)
+    agg = voted.groupBy("post_id").agg(F.sum("weight").alias("w"), F.min("fold").alias("fold"),
+                                       F.count(F.lit(1)).alias("members"), *sums)
     probs = F.array(*[F.coalesce(F.try_divide(F.col(f"s{k}"), F.col("w")), F.lit(0.0)) for k in range(num_classes)])
-    out = agg.select("post_id", "fold", probs.alias("probabilities"))
+    out = agg.select("post_id", "fold", probs.alias("probabilities"), "members")
     out = out.withColumn("label", argmax("probabilities", TIE_DECIMALS))
+    if not with_members:
+        out = out.drop("members")
     return out if keep_fold else out.drop("fold")
 
 

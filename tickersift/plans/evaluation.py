@@ -187,7 +187,8 @@ def write_fold_metrics(spark: SparkSession, data_dir: str, out_path: str | None
 _JUDGED_SQL = """
 WITH cur AS (
   SELECT post_id, label FROM (
-    SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY received_at DESC, text ASC NULLS FIRST) AS rn
+    SELECT *, row_number() OVER (PARTITION BY post_id
+      ORDER BY received_at DESC, text ASC NULLS FIRST, account, posted_at NULLS FIRST, lang NULLS FIRST, label NULLS FIRST) AS rn
     FROM market_posts) WHERE rn = 1),
 mo AS (SELECT DISTINCT post_id, member, fold, logits, predicted FROM member_outputs),
 judged AS (
@@ -310,7 +311,8 @@ FROM counts
 CLASS_WEIGHTS_SQL = """
 WITH cur AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY received_at DESC, text ASC NULLS FIRST) AS rn
+    SELECT *, row_number() OVER (PARTITION BY post_id
+      ORDER BY received_at DESC, text ASC NULLS FIRST, account, posted_at NULLS FIRST, lang NULLS FIRST, label NULLS FIRST) AS rn
     FROM market_posts) WHERE rn = 1),
 counts AS (SELECT label, count(*) AS posts FROM cur WHERE text IS NOT NULL AND label IN (0, 1, 2) GROUP BY label),
 w AS (SELECT label, posts, sum(posts) OVER () AS n_all, count(*) OVER () AS k,

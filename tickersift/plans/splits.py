@@ -39,7 +39,8 @@ def split_audit(spark: SparkSession, data_dir: str, k: int = 5, seed: int = SEED
 _CORPUS_SQL = """
 WITH cur AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY received_at DESC, text ASC NULLS FIRST) AS rn
+    SELECT *, row_number() OVER (PARTITION BY post_id
+      ORDER BY received_at DESC, text ASC NULLS FIRST, account, posted_at NULLS FIRST, lang NULLS FIRST, label NULLS FIRST) AS rn
     FROM market_posts) WHERE rn = 1),
 corpus AS (SELECT post_id, label FROM cur WHERE text IS NOT NULL AND label IN (0, 1, 2)),
 folds AS (

@@ -1,9 +1,9 @@
 """Corpus views over the raw post feeds.
 
 The feeds redeliver posts (same ``post_id``, later ``received_at``) and repeat rows. Every job works on
-the *current* row of a post: the latest ``received_at``, ties to the smallest text with null first.
-That is one hash aggregation with ``min_by`` on a sort key, so it combines map-side and never sorts a
-whole partition; a post's redeliveries are few, so no key is hot.
+the *current* row of a post: the latest ``received_at``, ties to the smallest text with null first, then
+the other columns in table order. That is one hash aggregation with ``min`` of a struct, so it combines
+map-side and never sorts a whole partition; a post's redeliveries are few, so no key is hot.
 """
 
 from __future__ import annotations
@@ -16,16 +16,18 @@ from tickersift.sources.tables import read_table
 VALID_LABELS = (0, 1, 2)
 
 
-def recency_key(received_at: str = "received_at", text: str = "text") -> Column:
-    """Ascending key whose minimum is the current row: latest time, then smallest text, null first."""
-    return F.struct((-F.unix_micros(F.col(received_at))).alias("age"), F.col(text).alias("text"))
-
-
 def current_rows(df: DataFrame, key: str = "post_id", received_at: str = "received_at", text: str = "text") -> DataFrame:
-    """One row per ``key``: the row with the latest ``received_at``, ties to the smallest text (null first)."""
-    cols = [c for c in df.columns if c != key]
-    winner = F.min_by(F.struct(*[F.col(c) for c in cols]), recency_key(received_at, text))
-    return df.groupBy(key).agg(winner.alias("_w")).select(key, *[F.col(f"_w.{c}").alias(c) for c in cols])
+    """One row per ``key``: the row with the latest ``received_at``, ties to the smallest text (null first).
+
+    Rows equal in both are ordered by their remaining columns in table order, nulls first, so the winner
+    never depends on input order. The winner is one ``min`` of a struct per key, which aggregates
+    partially on the map side.
+    """
+    rest = [c for c in df.columns if c not in (key, received_at, text)]
+    order = F.struct((-F.unix_micros(F.col(received_at))).alias("_age"), F.col(text).alias(text),
+                     *[F.col(c).alias(c) for c in rest], F.col(received_at).alias(received_at))
+    out = df.groupBy(key).agg(F.min(order).alias("_w"))
+    return out.select(key, *[F.col(f"_w.{c}").alias(c) for c in df.columns if c != key])
 
 
 def valid_label(col: str = "label") -> Column:
