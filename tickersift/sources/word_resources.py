@@ -54,32 +54,47 @@ class WordResources:
 
 
 def load_word_resources(word_lists: DataFrame) -> WordResources:
-    stop = sorted(r.word for r in _collect_bounded(stop_list_table(word_lists), "stop list"))
-
-    contr_rows = _collect_bounded(
-        list_entries(word_lists, "contraction")
-        .select(_norm("entry").alias("k"), F.col("replacement").alias("v"))
-        .filter((F.col("k") != "") & F.col("v").isNotNull())
-        .groupBy("k").agg(F.min("v").alias("v")), "contraction list")
-    contractions = {r.k: r.v for r in contr_rows}
-
-    lex = sorted(r.w for r in _collect_bounded(
-        list_entries(word_lists, "lexicon").select(_norm("entry").alias("w"))
-        .filter(F.col("w") != "").distinct(), "lexicon"))
-
-    exc_rows = _collect_bounded(
-        list_entries(word_lists, "lemma_exception")
-        .select(_norm("entry").alias("k"), _norm("replacement").alias("v"))
-        .filter((F.col("k") != "") & F.col("v").isNotNull() & (F.col("v") != ""))
-        .groupBy("k").agg(F.sort_array(F.collect_set("v")).alias("v")), "lemma exceptions")
-    exceptions = {r.k: tuple(r.v) for r in exc_rows}
-
-    suf_rows = _collect_bounded(
-        list_entries(word_lists, "stem_suffix")
-        .select(F.trim(F.col("entry")).alias("s"), F.coalesce(F.trim(F.col("replacement")), F.lit("")).alias("r"))
-        .filter(F.col("s") != "")
-        .groupBy("s").agg(F.min("r").alias("r")), "stem suffixes")
-    suffixes = tuple(sorted(((r.s, r.r) for r in suf_rows), key=lambda sr: (-len(sr[0]), sr[0])))
+    """Read the lists in one bounded collect (trimmed, distinct rows of the lists in use) and build the
+    plan literals on the driver; the size check runs before anything is shipped."""
+    wanted = ("stop_base", "stop_extra", "stop_protected", "contraction", "lexicon", "lemma_exception", "stem_suffix")
+    rows = _collect_bounded(
+        word_lists.filter(F.col("list_name").isin(*wanted))
+        .select("list_name", F.trim(F.col("entry")).alias("entry"), F.trim(F.col("replacement")).alias("r"),
+                F.col("replacement").alias("raw_r"))
+        .distinct(), "word lists")
+    by_list: dict[str, list] = {}
+    for r in rows:
+        by_list.setdefault(r.list_name, []).append(r)
+
+    def entries(name):
+        return by_list.get(name, [])
+
+    base = {r.entry.lower() for n in ("stop_base", "stop_extra") for r in entries(n) if r.entry}
+    protected = {r.entry.lower() for r in entries("stop_protected") if r.entry}
+    stop = sorted(base - protected)
+
+    contractions: dict[str, str] = {}
+    for r in entries("contraction"):
+        k = r.entry.lower()
+        if k and r.raw_r is not None and (k not in contractions or r.raw_r < contractions[k]):
+            contractions[k] = r.raw_r
+
+    lex = sorted({r.entry.lower() for r in entries("lexicon") if r.entry})
+
+    exc: dict[str, set] = {}
+    for r in entries("lemma_exception"):
+        k, v = r.entry.lower(), (r.r or "").lower()
+        if k and v:
+            exc.setdefault(k, set()).add(v)
+    exceptions = {k: tuple(sorted(v)) for k, v in exc.items()}
+
+    suf: dict[str, str] = {}
+    for r in entries("stem_suffix"):
+        if r.entry:
+            rep = r.r or ""
+            if r.entry not in suf or rep < suf[r.entry]:
+                suf[r.entry] = rep
+    suffixes = tuple(sorted(suf.items(), key=lambda sr: (-len(sr[0]), sr[0])))
 
     return WordResources(tuple(stop), contractions, tuple(lex), exceptions, suffixes)
 
