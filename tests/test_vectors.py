@@ -163,3 +163,45 @@ def test_similar_words_and_analogy_laws(spark, small_dir):
     ana = similarity.word_analogy(spark, small_dir)
     assert ana.filter("word in (a, b, c)").count() == 0
     assert ana.groupBy("a", "b", "c").count().filter("count > 3").count() == 0
+
+
+def test_near_duplicates_against_inverted_index(spark, small_dir):
+    from collections import Counter
+    from tickersift.sources.posts import current_posts
+    got = {(r.post_a, r.post_b): r.jaccard for r in similarity.near_duplicate_posts(spark, small_dir).collect()}
+    posts = current_posts(spark, small_dir).filter("text is not null").select("post_id", "text").collect()
+    sh = {}
+    for r in posts:
+        w = r.text.lower().split()
+        s = {" ".join(w[i:i + 3]) for i in range(len(w) - 2)}
+        if s:
+            sh[r.post_id] = s
+    index = {}
+    for pid, s in sh.items():
+        for g in s:
+            index.setdefault(g, []).append(pid)
+    inter = Counter()
+    for ids in index.values():
+        ids = sorted(ids)
+        for i, a in enumerate(ids):
+            for b in ids[i + 1:]:
+                inter[(a, b)] += 1
+    exact = {p: n / (len(sh[p[0]]) + len(sh[p[1]]) - n) for p, n in inter.items()}
+    for pair, j in got.items():
+        assert j >= 0.7 and math.isclose(j, exact[pair], rel_tol=1e-12)
+    strong = [p for p, j in exact.items() if j >= 0.8]
+    assert strong and sum(p in got for p in strong) >= 0.9 * len(strong)
+
+
+def test_approximate_neighbours_recall(spark, small_dir):
+    exact = similarity.knn_neighbours(spark, small_dir).filter("distance < 1").collect()
+    approx = {(r.query_id, r.neighbour_id): r.distance for r in similarity.approx_knn_neighbours(spark, small_dir)
+              .collect()}
+    truth = {(r.query_id, r.neighbour_id): r.distance for r in exact}
+    for pair, d in approx.items():
+        if pair in truth:
+            assert math.isclose(d, truth[pair], abs_tol=1e-9)
+    per_query = {}
+    for (q, n) in truth:
+        per_query.setdefault(q, []).append((q, n) in approx)
+    assert np.mean([np.mean(v) for v in per_query.values()]) >= 0.9
