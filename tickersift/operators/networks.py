@@ -1,0 +1,361 @@
+"""Small neural classifiers trained data-parallel on Spark: dense ReLU/logistic/tanh networks and the
+single-step bidirectional gated network, with cross-entropy (plus L2) or class-weighted focal loss.
+
+Training is model averaging (McMahan et al., 2017). Each epoch the current parameters go to every
+partition, each partition runs shuffled mini-batch Adam over its own rows in ``mapInPandas``, and the
+partitions' parameters are averaged, weighted by their row counts. The average is a Spark aggregation
+(``Summarizer.sum`` over fixed-size parameter chunks), so no task and not the driver ever holds more
+than one copy of the model plus one chunk per partition. Several models can train in the same pass —
+for example every setting of a grid and every cross-validation fold — each seeing only the rows whose
+``fold`` differs from its held-out fold.
+
+The gated layer is a bidirectional LSTM fed exactly one time step from a zero state, which reduces per
+direction to h = sigmoid(o) * tanh(sigmoid(i) * tanh(g)) with i, g, o affine in the input.
+"""
+
+from __future__ import annotations
+
+import math
+import pickle
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tickersift.session import cut_lineage
+
+CHUNK = 1 << 18
+
+
+@dataclass
+class NetworkSpec:
+    """One network to train: layer sizes, kinds and loss settings."""
+
+    name: str
+    input_size: int
+    hidden: tuple[int, ...]
+    kind: str = "dense"  # "dense" or "gated"
+    activation: str = "relu"  # for dense layers: relu, logistic or tanh
+    classes: int = 3
+    dropout: float = 0.0
+    loss: str = "ce"  # "ce" or "focal"
+    gamma: float = 2.0
+    class_weights: tuple[float, ...] | None = None
+    l2: float = 0.0
+    learning_rate: float = 1e-3
+    batch_size: int = 32
+    held_out_fold: int | None = None
+    seed: int = 42
+    extra: dict = field(default_factory=dict)
+
+
+def _act(x, name):
+    if name == "relu":
+        return np.maximum(x, 0.0)
+    if name == "logistic":
+        return 1.0 / (1.0 + np.exp(-x))
+    if name == "tanh":
+        return np.tanh(x)
+    raise ValueError(f"unknown activation {name!r}")
+
+
+def _act_grad(y, name):
+    """Derivative from the activation's output."""
+    if name == "relu":
+        return (y > 0).astype(y.dtype)
+    if name == "logistic":
+        return y * (1.0 - y)
+    return 1.0 - y * y
+
+
+def _sig(x):
+    return 1.0 / (1.0 + np.exp(-np.clip(x, -60, 60)))
+
+
+def init_params(spec: NetworkSpec) -> list[np.ndarray]:
+    """Uniform(-1/sqrt(fan_in), 1/sqrt(fan_in)) weights and biases, seeded."""
+    rng = np.random.default_rng(spec.seed)
+    params = []
+    fan = spec.input_size
+    for h in spec.hidden:
+        width = 6 * h if spec.kind == "gated" else h  # gated: (i, g, o) x two directions
+        bound = 1.0 / math.sqrt(fan)
+        params += [rng.uniform(-bound, bound, (fan, width)), rng.uniform(-bound, bound, width)]
+        fan = 2 * h if spec.kind == "gated" else h
+    bound = 1.0 / math.sqrt(fan)
+    params += [rng.uniform(-bound, bound, (fan, spec.classes)), rng.uniform(-bound, bound, spec.classes)]
+    return params
+
+
+def _forward(spec: NetworkSpec, params, x, rng=None):
+    """Returns logits and the cache needed for the backward pass; dropout only when ``rng`` is given."""
+    cache = []
+    a = x
+    n_layers = len(spec.hidden)
+    for li in range(n_layers):
+        w, b = params[2 * li], params[2 * li + 1]
+        z = a @ w + b
+        if spec.kind == "gated":
+            h = spec.hidden[li]
+            parts = []
+            gates = []
+            for d in range(2):
+                zi, zg, zo = (z[:, (3 * d + j) * h:(3 * d + j + 1) * h] for j in range(3))
+                i, g, o = _sig(zi), np.tanh(zg), _sig(zo)
+                c = np.tanh(i * g)
+                parts.append(o * c)
+                gates.append((i, g, o, c))
+            out = np.concatenate(parts, axis=1)
+            mask = None
+            if rng is not None and spec.dropout > 0:
+                mask = (rng.random(out.shape) >= spec.dropout) / (1.0 - spec.dropout)
+                out = out * mask
+            cache.append((a, gates, mask))
+        else:
+            out = _act(z, spec.activation)
+            mask = None
+            if rng is not None and spec.dropout > 0:
+                mask = (rng.random(out.shape) >= spec.dropout) / (1.0 - spec.dropout)
+            cache.append((a, out, mask))
+            if mask is not None:
+                out = out * mask
+        a = out
+    logits = a @ params[-2] + params[-1]
+    cache.append((a,))
+    return logits, cache
+
+
+def softmax(z):
+    z = z - z.max(axis=1, keepdims=True)
+    e = np.exp(z)
+    return e / e.sum(axis=1, keepdims=True)
+
+
+def _loss_and_grad(spec: NetworkSpec, p, y):
+    """Mean loss and its gradient with respect to the logits."""
+    n = len(y)
+    onehot = np.zeros_like(p)
+    onehot[np.arange(n), y] = 1.0
+    py = np.clip(p[np.arange(n), y], 1e-12, 1.0)
+    if spec.loss == "focal":
+        alpha = np.asarray(spec.class_weights, dtype=np.float64)[y] if spec.class_weights else np.ones(n)
+        ce = -alpha * np.log(py)
+        q = 1.0 - np.exp(-ce)
+        loss = np.mean(q ** spec.gamma * ce)
+        dce = spec.gamma * q ** max(spec.gamma - 1.0, 0.0) * np.exp(-ce) * ce + q ** spec.gamma
+        grad = (dce * alpha)[:, None] * (p - onehot) / n
+    else:
+        loss = -np.mean(np.log(py))
+        grad = (p - onehot) / n
+    return loss, grad
+
+
+def _backward(spec: NetworkSpec, params, cache, dlogits):
+    grads = [None] * len(params)
+    a_last = cache[-1][0]
+    grads[-2] = a_last.T @ dlogits
+    grads[-1] = dlogits.sum(axis=0)
+    da = dlogits @ params[-2].T
+    for li in reversed(range(len(spec.hidden))):
+        w = params[2 * li]
+        if spec.kind == "gated":
+            a_in, gates, mask = cache[li]
+            if mask is not None:
+                da = da * mask
+            h = spec.hidden[li]
+            dz_parts = []
+            for d in range(2):
+                i, g, o, c = gates[d]
+                dh = da[:, d * h:(d + 1) * h]
+                do = dh * c * o * (1 - o)
+                dc = dh * o * (1 - c * c)
+                di = dc * g * i * (1 - i)
+                dg = dc * i * (1 - g * g)
+                dz_parts += [di, dg, do]
+            dz = np.concatenate(dz_parts, axis=1)
+        else:
+            a_in, out, mask = cache[li]
+            if mask is not None:
+                da = da * mask
+            dz = da * _act_grad(out, spec.activation)
+        grads[2 * li] = a_in.T @ dz
+        grads[2 * li + 1] = dz.sum(axis=0)
+        da = dz @ w.T
+    if spec.l2 > 0:
+        for j in range(0, len(params), 2):
+            grads[j] = grads[j] + spec.l2 * params[j]
+    return grads
+
+
+def train_local(spec: NetworkSpec, params, x, y, epoch_seed: int):
+    """One pass of shuffled mini-batch Adam over local rows; returns new params and the summed loss."""
+    params = [p.copy() for p in params]
+    m = [np.zeros_like(p) for p in params]
+    v = [np.zeros_like(p) for p in params]
+    rng = np.random.default_rng(epoch_seed)
+    order = rng.permutation(len(y))
+    total = 0.0
+    step = 0
+    for start in range(0, len(y), spec.batch_size):
+        idx = order[start:start + spec.batch_size]
+        logits, cache = _forward(spec, params, x[idx], rng)
+        loss, dl = _loss_and_grad(spec, softmax(logits), y[idx])
+        total += loss * len(idx)
+        grads = _backward(spec, params, cache, dl)
+        step += 1
+        c1 = spec.learning_rate / (1 - 0.9 ** step)
+        c2 = 1.0 / math.sqrt(1 - 0.999 ** step)
+        for j, g in enumerate(grads):
+            m[j] *= 0.9
+            m[j] += 0.1 * g
+            v[j] *= 0.999
+            g *= g
+            g *= 0.001
+            v[j] += g
+            # params -= lr_t * m / (sqrt(v) * c2 + eps), computed in place in a scratch buffer
+            np.sqrt(v[j], out=g)
+            g *= c2
+            g += 1e-8
+            np.divide(m[j], g, out=g)
+            g *= c1
+            params[j] -= g
+    return params, total
+
+
+def predict_proba(spec: NetworkSpec, params, x):
+    logits, _ = _forward(spec, params, x)
+    return softmax(logits)
+
+
+def flatten(params) -> np.ndarray:
+    return np.concatenate([p.ravel() for p in params])
+
+
+def unflatten(flat: np.ndarray, like) -> list[np.ndarray]:
+    out, pos = [], 0
+    for p in like:
+        out.append(flat[pos:pos + p.size].reshape(p.shape))
+        pos += p.size
+    return out
+
+
+def dense_rows(pdf: pd.DataFrame, dim: int) -> np.ndarray:
+    """A float matrix from sparse (indices, values) or dense (values) columns of a pandas batch."""
+    out = np.zeros((len(pdf), dim))
+    if "indices" in pdf.columns:
+        for r, (i, v) in enumerate(zip(pdf["indices"], pdf["values"])):
+            if i is not None and len(i):
+                out[r, np.asarray(i, dtype=np.int64)] = np.asarray(v, dtype=np.float64)
+    else:
+        for r, v in enumerate(pdf["values"]):
+            if v is not None and len(v):
+                out[r, :len(v)] = np.asarray(v, dtype=np.float64)
+    return out
+
+
+_EPOCH_SCHEMA = T.StructType([T.StructField("model", T.IntegerType()), T.StructField("chunk", T.IntegerType()),
+                              T.StructField("part", T.ArrayType(T.DoubleType())), T.StructField("n", T.LongType()),
+                              T.StructField("loss", T.DoubleType())])
+
+
+def fit_networks(rows: DataFrame, specs: list[NetworkSpec], dim: int, max_epochs: int = 30, patience: int = 5,
+                 label: str = "label", partitions: int | None = None):
+    """Train every spec data-parallel on ``rows`` (label, [fold,] [indices,] values).
+
+    The rows are spread over ``partitions`` (default: the cluster's parallelism) once and stored in the
+    shared folder, so every epoch reads the same partitioning. Stops each model after ``max_epochs`` or
+    after ``patience`` epochs without a lower training loss, and returns (params per spec, training-loss
+    history per spec).
+    """
+    params = [init_params(s) for s in specs]
+    best = [float("inf")] * len(specs)
+    stale = [0] * len(specs)
+    active = [True] * len(specs)
+    history = [[] for _ in specs]
+    cols = [c for c in ("indices", "values", label, "fold") if c in rows.columns]
+    spark = rows.sparkSession
+    n_parts = partitions or max(1, spark.sparkContext.defaultParallelism)
+    data = cut_lineage(rows.select(*cols).repartition(n_parts))
+    for epoch in range(max_epochs):
+        live = [j for j in range(len(specs)) if active[j]]
+        if not live:
+            break
+        blob = spark.sparkContext.broadcast(pickle.dumps({j: (specs[j], params[j]) for j in live}))
+
+        def run(batches, blob=blob, epoch=epoch):
+            models = pickle.loads(blob.value)
+            frames = list(batches)
+            if not frames:
+                return
+            pdf = pd.concat(frames, ignore_index=True)
+            x = dense_rows(pdf, dim)
+            y = pdf[label].to_numpy(np.int64)
+            fold = pdf["fold"].to_numpy() if "fold" in pdf.columns else None
+            for j, (spec, p) in models.items():
+                keep = np.ones(len(y), bool) if spec.held_out_fold is None else fold != spec.held_out_fold
+                if not keep.any():
+                    continue
+                seed = hash((spec.seed, epoch, int(y.sum()), len(y))) & 0x7FFFFFFF
+                new, loss = train_local(spec, p, x[keep], y[keep], seed)
+                n = int(keep.sum())
+                flat = flatten(new) * n
+                for c, start in enumerate(range(0, flat.size, CHUNK)):
+                    yield pd.DataFrame({"model": [j], "chunk": [c], "part": [flat[start:start + CHUNK]],
+                                        "n": [n], "loss": [loss if c == 0 else 0.0]})
+
+        parts = data.mapInPandas(run, _EPOCH_SCHEMA)
+        summed = (parts.select("model", "chunk", array_to_vector("part").alias("v"), "n", "loss")
+                  .groupBy("model", "chunk")
+                  .agg(Summarizer.sum(F.col("v")).alias("v"), F.sum("n").alias("n"), F.sum("loss").alias("loss"))
+                  .select("model", "chunk", vector_to_array("v").alias("v"), "n", "loss").collect())
+        blob.unpersist()
+        by_model: dict[int, list] = {}
+        for r in summed:
+            by_model.setdefault(r["model"], []).append(r)
+        for j in live:
+            chunks = sorted(by_model.get(j, []), key=lambda r: r["chunk"])
+            if not chunks:
+                active[j] = False
+                continue
+            n = chunks[0]["n"]
+            flat = np.concatenate([np.asarray(r["v"]) for r in chunks]) / n
+            params[j] = unflatten(flat, params[j])
+            loss = sum(r["loss"] for r in chunks) / n
+            history[j].append(loss)
+            if loss < best[j] - 1e-12:
+                best[j], stale[j] = loss, 0
+            else:
+                stale[j] += 1
+                if stale[j] >= patience:
+                    active[j] = False
+    return params, history
+
+
+def score_networks(rows: DataFrame, models: list[tuple[NetworkSpec, list]], dim: int, id_col: str = "post_id",
+                   per_fold: bool = False) -> DataFrame:
+    """(id, model, probabilities) for each row and model; with ``per_fold`` a model scores only the rows of
+    its held-out fold."""
+    spark = rows.sparkSession
+    blob = spark.sparkContext.broadcast(pickle.dumps(models))
+    cols = [c for c in (id_col, "indices", "values", "fold") if c in rows.columns]
+    schema = f"{id_col} long, model int, probabilities array<double>"
+
+    def run(batches):
+        ms = pickle.loads(blob.value)
+        for pdf in batches:
+            x = dense_rows(pdf, dim)
+            for j, (spec, p) in enumerate(ms):
+                keep = np.ones(len(pdf), bool)
+                if per_fold and spec.held_out_fold is not None:
+                    keep = pdf["fold"].to_numpy() == spec.held_out_fold
+                if not keep.any():
+                    continue
+                probs = predict_proba(spec, p, x[keep])
+                yield pd.DataFrame({id_col: pdf[id_col].to_numpy()[keep], "model": j, "probabilities": list(probs)})
+
+    return rows.select(*cols).mapInPandas(run, schema)

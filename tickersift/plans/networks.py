@@ -1,0 +1,119 @@
+"""Network jobs: the class-weighted dense and gated classifiers on TF-IDF, and the perceptron grid search
+on mean word vectors, all trained data-parallel by :mod:`tickersift.operators.networks`."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tickersift.operators import features as fx
+from tickersift.operators import metrics as mt
+from tickersift.operators import neighbours as nb
+from tickersift.operators import networks as nw
+from tickersift.operators import vectors as vx
+from tickersift.operators.models import first_max_index
+from tickersift.operators.splits import stratified_fold_assignment
+from tickersift.plans.embeddings import clean_vectors, cleaned_corpus
+from tickersift.plans.features import fitted_default
+from tickersift.plans.similarity import transform_docs
+from tickersift.session import cut_lineage
+from tickersift.sources.posts import labelled_corpus, scoring_posts
+from tickersift.sources.word_resources import read_word_resources
+
+NETWORK_VOCABULARY = fx.VocabularySettings(max_features=5000, n_min=1, n_max=2)
+GRID_HIDDEN = ((10,), (20,), (10, 10), (20, 20))
+GRID_ACTIVATION = ("logistic", "tanh")
+GRID_L2 = (1e-4, 1e-2)
+GRID_RATE = (1e-3, 1e-2)
+
+
+def class_weight_table(spark: SparkSession, data_dir: str) -> dict[int, dict[str, float]]:
+    counts = labelled_corpus(spark, data_dir).groupBy("label").agg(F.count(F.lit(1)).alias("posts"))
+    return {r["label"]: r.asDict() for r in mt.balanced_weights(counts).collect()}
+
+
+def tfidf_rows(spark: SparkSession, data_dir: str, settings: fx.VocabularySettings = NETWORK_VOCABULARY):
+    """Sparse TF-IDF rows (id, label, indices, values) of the corpus, and query rows, with the dimension."""
+    res = read_word_resources(spark, data_dir)
+    fitted = fitted_default(spark, data_dir, settings)
+    dim = fitted.vocabulary.count()
+    corpus = labelled_corpus(spark, data_dir).select("post_id", "label")
+    queries = scoring_posts(spark, data_dir).select("post_id", "text")
+    train = nb.with_empty_rows(nb.sparse_rows(fitted.tfidf_vectors(), "post_id"),
+                               corpus.select(F.col("post_id").alias("id")))
+    train = train.join(corpus.select(F.col("post_id").alias("id"), "label"), "id")
+    test = nb.with_empty_rows(nb.sparse_rows(transform_docs(fitted, queries, res.stop_words), "post_id"),
+                              queries.select(F.col("post_id").alias("id")))
+    return cut_lineage(train), cut_lineage(test.withColumnRenamed("id", "post_id")), dim
+
+
+def _scored(test: DataFrame, spec: nw.NetworkSpec, params, dim: int) -> DataFrame:
+    out = nw.score_networks(test, [(spec, params)], dim)
+    return out.select("post_id", "probabilities", first_max_index(F.col("probabilities")).alias("label"))
+
+
+def dense_network_classifier(spark: SparkSession, data_dir: str, max_epochs: int = 30) -> DataFrame:
+    """Two ReLU layers of 512 with dropout 0.2, focal loss (gamma 2, boosted-half weights), Adam 1e-4."""
+    train, test, dim = tfidf_rows(spark, data_dir)
+    w = class_weight_table(spark, data_dir)
+    spec = nw.NetworkSpec("dense", dim, (512, 512), kind="dense", activation="relu", dropout=0.2, loss="focal",
+                          gamma=2.0, class_weights=tuple(w[c]["boosted_half"] for c in sorted(w)),
+                          learning_rate=1e-4, batch_size=32)
+    params, _ = nw.fit_networks(train, [spec], dim, max_epochs=max_epochs, patience=5)
+    return _scored(test, spec, params[0], dim)
+
+
+def gated_network_classifier(spark: SparkSession, data_dir: str, max_epochs: int = 30) -> DataFrame:
+    """Two stacked bidirectional gated layers of 256 on one time step, dropout 0.3, focal loss, Adam 1e-3."""
+    train, test, dim = tfidf_rows(spark, data_dir)
+    w = class_weight_table(spark, data_dir)
+    spec = nw.NetworkSpec("gated", dim, (256, 256), kind="gated", dropout=0.3, loss="focal", gamma=2.0,
+                          class_weights=tuple(w[c]["plain"] for c in sorted(w)), learning_rate=1e-3,
+                          batch_size=64)
+    params, _ = nw.fit_networks(train, [spec], dim, max_epochs=max_epochs, patience=5)
+    return _scored(test, spec, params[0], dim)
+
+
+def grid_settings():
+    for h in GRID_HIDDEN:
+        for a in GRID_ACTIVATION:
+            for l2 in GRID_L2:
+                for lr in GRID_RATE:
+                    name = f"hidden={','.join(map(str, h))};activation={a};alpha={l2:g};learning_rate={lr:g}"
+                    yield name, h, a, l2, lr
+
+
+def perceptron_grid_search(spark: SparkSession, data_dir: str, folds: int = 5, max_epochs: int = 40,
+                           seed: int = 42) -> DataFrame:
+    """Cross-validated accuracy of 32 perceptron settings; every setting and fold trains in the same
+    data-parallel passes, and the best setting is refitted on all rows."""
+    vectors, dim = clean_vectors(spark, data_dir)
+    corpus = cleaned_corpus(spark, data_dir)
+    feats = vx.mean_vectors(corpus, "post_id", "tokens", vectors, dim)
+    folded = stratified_fold_assignment(corpus.select("post_id", "label"), folds, seed)
+    rows = cut_lineage(feats.join(folded, "post_id").select("post_id", "label", "fold",
+                                                            F.col("vector").alias("values")))
+    specs, names = [], []
+    for name, h, a, l2, lr in grid_settings():
+        for f in range(1, folds + 1):
+            specs.append(nw.NetworkSpec(name, dim, h, activation=a, l2=l2, learning_rate=lr, batch_size=200,
+                                        held_out_fold=f, seed=seed))
+            names.append((name, f))
+    params, _ = nw.fit_networks(rows, specs, dim, max_epochs=max_epochs, patience=10)
+    scores = nw.score_networks(rows, list(zip(specs, params)), dim, per_fold=True)
+    index = spark.createDataFrame([(j, n, f) for j, (n, f) in enumerate(names)], "model int, setting string, fold int")
+    acc = (scores.join(rows.select("post_id", "label"), "post_id")
+           .select("model", (first_max_index(F.col("probabilities")) == F.col("label")).cast("double").alias("hit"))
+           .groupBy("model").agg(F.avg("hit").alias("accuracy"))
+           .join(F.broadcast(index), "model"))
+    table = acc.groupBy("setting").agg(F.avg("accuracy").alias("mean_accuracy"),
+                                       F.stddev_pop("accuracy").alias("std_accuracy"))
+    # 32 rows: ranking them in one window is bounded.
+    ranked = cut_lineage(table.withColumn("rank", F.row_number().over(
+        Window.orderBy(F.desc("mean_accuracy"), F.asc("setting"))).cast("int")))
+    best = ranked.filter(F.col("rank") == 1).first()["setting"]
+    for name, h, a, l2, lr in grid_settings():
+        if name == best:
+            refit = nw.NetworkSpec(name, dim, h, activation=a, l2=l2, learning_rate=lr, batch_size=200, seed=seed)
+            nw.fit_networks(rows.drop("fold"), [refit], dim, max_epochs=max_epochs, patience=10)
+    return ranked.select("setting", "mean_accuracy", "std_accuracy", "rank")

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tickersift") -> SparkSession:
-    """A session with the settings the library assumes: UTC, AQE, Arrow, no UI."""
+    """A session with the settings the library assumes: UTC, AQE, Arrow, no UI, and one BLAS thread per
+    Python worker (each task already has its own core)."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
@@ -21,6 +22,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.ui.enabled", "false")
+        .config("spark.executorEnv.OPENBLAS_NUM_THREADS", "1")
+        .config("spark.executorEnv.OMP_NUM_THREADS", "1")
         .getOrCreate()
     )
 
