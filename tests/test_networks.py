@@ -1,0 +1,58 @@
+"""Network training: gradient checks for the dense and gated layers, and data-parallel training laws."""
+
+import numpy as np
+import pytest
+
+from tickersift.operators import networks as nw
+
+
+@pytest.mark.parametrize("kind,act,loss", [("dense", "relu", "focal"), ("dense", "tanh", "ce"),
+                                           ("gated", "relu", "focal")])
+def test_gradient_check(kind, act, loss):
+    spec = nw.NetworkSpec("t", 6, (4, 3), kind=kind, activation=act, loss=loss, class_weights=(1.5, 0.7, 1.0),
+                          gamma=2.0, l2=0.01 if loss == "ce" else 0.0)
+    params = nw.init_params(spec)
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(5, 6))
+    x[:, 2] = 0.0
+    y = np.array([0, 1, 2, 1, 0])
+    cols = np.flatnonzero(np.any(x != 0, axis=0))
+
+    def objective(ps):
+        logits, _ = nw._forward(spec, ps, x)
+        value, _ = nw._loss_and_grad(spec, nw.softmax(logits), y)
+        if spec.l2:
+            value += 0.5 * spec.l2 * sum((ps[j] ** 2).sum() for j in range(0, len(ps), 2))
+        return value
+
+    logits, cache = nw._forward(spec, params, x, None, cols)
+    _, dl = nw._loss_and_grad(spec, nw.softmax(logits), y)
+    grads = nw._backward(spec, params, cache, dl, cols)
+    eps = 1e-6
+    for j, p in enumerate(params):
+        it = np.nditer(p, flags=["multi_index"])
+        for _ in it:
+            ix = it.multi_index
+            if j == 0 and ix[0] not in cols:
+                continue
+            up = [q.copy() for q in params]
+            dn = [q.copy() for q in params]
+            up[j][ix] += eps
+            dn[j][ix] -= eps
+            numeric = (objective(up) - objective(dn)) / (2 * eps)
+            got = grads[j][(list(cols).index(ix[0]), ix[1])] if j == 0 else grads[j][ix]
+            assert abs(numeric - got) < 1e-6 + 1e-4 * abs(numeric)
+
+
+def test_training_lowers_loss_on_several_partitions(spark):
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(400, 5))
+    y = (x[:, 0] > 0).astype(int) + (x[:, 1] > 1).astype(int)
+    rows = spark.createDataFrame([(int(i), int(c), v.tolist()) for i, (c, v) in enumerate(zip(y, x))],
+                                 "id long, label int, values array<double>").repartition(4)
+    spec = nw.NetworkSpec("t", 5, (8,), activation="tanh", learning_rate=1e-2, batch_size=16)
+    params, history = nw.fit_networks(rows, [spec], 5, max_epochs=8, patience=3, partitions=4)
+    assert history[0][-1] < history[0][0]
+    probs = nw.predict_proba(spec, params[0], x)
+    assert np.allclose(probs.sum(axis=1), 1.0)
+    assert (probs.argmax(axis=1) == y).mean() > 0.7

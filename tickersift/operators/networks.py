@@ -92,13 +92,20 @@ def init_params(spec: NetworkSpec) -> list[np.ndarray]:
     return params
 
 
-def _forward(spec: NetworkSpec, params, x, rng=None):
-    """Returns logits and the cache needed for the backward pass; dropout only when ``rng`` is given."""
+def _forward(spec: NetworkSpec, params, x, rng=None, cols=None):
+    """Returns logits and the cache needed for the backward pass; dropout only when ``rng`` is given.
+
+    With ``cols`` (the input columns holding any non-zero value) the first layer reads only those rows of
+    its weight matrix, which is what makes wide sparse inputs cheap.
+    """
     cache = []
     a = x
     n_layers = len(spec.hidden)
     for li in range(n_layers):
         w, b = params[2 * li], params[2 * li + 1]
+        if li == 0 and cols is not None:
+            a = x[:, cols]
+            w = w[cols]
         z = a @ w + b
         if spec.kind == "gated":
             h = spec.hidden[li]
@@ -155,7 +162,8 @@ def _loss_and_grad(spec: NetworkSpec, p, y):
     return loss, grad
 
 
-def _backward(spec: NetworkSpec, params, cache, dlogits):
+def _backward(spec: NetworkSpec, params, cache, dlogits, cols=None):
+    """Gradients of every parameter; with ``cols`` the first weight matrix's gradient covers those rows only."""
     grads = [None] * len(params)
     a_last = cache[-1][0]
     grads[-2] = a_last.T @ dlogits
@@ -185,15 +193,38 @@ def _backward(spec: NetworkSpec, params, cache, dlogits):
             dz = da * _act_grad(out, spec.activation)
         grads[2 * li] = a_in.T @ dz
         grads[2 * li + 1] = dz.sum(axis=0)
-        da = dz @ w.T
+        if li > 0:
+            da = dz @ w.T
     if spec.l2 > 0:
         for j in range(0, len(params), 2):
-            grads[j] = grads[j] + spec.l2 * params[j]
+            w = params[j] if (j > 0 or cols is None) else params[0][cols]
+            grads[j] = grads[j] + spec.l2 * w
     return grads
 
 
+def _adam_step(p, g, m, v, c1, c2):
+    """In-place Adam update of ``p`` (and its moments); ``g`` is used as scratch space."""
+    m *= 0.9
+    m += 0.1 * g
+    v *= 0.999
+    g *= g
+    g *= 0.001
+    v += g
+    np.sqrt(v, out=g)
+    g *= c2
+    g += 1e-8
+    np.divide(m, g, out=g)
+    g *= c1
+    p -= g
+
+
 def train_local(spec: NetworkSpec, params, x, y, epoch_seed: int):
-    """One pass of shuffled mini-batch Adam over local rows; returns new params and the summed loss."""
+    """One pass of shuffled mini-batch Adam over local rows; returns new params and the summed loss.
+
+    The first weight matrix is updated lazily: a batch touches (and moves the moments of) only the rows
+    of the input columns it uses, as for embedding tables, so a wide sparse input costs what its non-zero
+    columns cost.
+    """
     params = [p.copy() for p in params]
     m = [np.zeros_like(p) for p in params]
     v = [np.zeros_like(p) for p in params]
@@ -203,27 +234,23 @@ def train_local(spec: NetworkSpec, params, x, y, epoch_seed: int):
     step = 0
     for start in range(0, len(y), spec.batch_size):
         idx = order[start:start + spec.batch_size]
-        logits, cache = _forward(spec, params, x[idx], rng)
+        xb = x[idx]
+        cols = np.flatnonzero(np.any(xb != 0, axis=0))
+        logits, cache = _forward(spec, params, xb, rng, cols)
         loss, dl = _loss_and_grad(spec, softmax(logits), y[idx])
         total += loss * len(idx)
-        grads = _backward(spec, params, cache, dl)
+        grads = _backward(spec, params, cache, dl, cols)
         step += 1
         c1 = spec.learning_rate / (1 - 0.9 ** step)
         c2 = 1.0 / math.sqrt(1 - 0.999 ** step)
         for j, g in enumerate(grads):
-            m[j] *= 0.9
-            m[j] += 0.1 * g
-            v[j] *= 0.999
-            g *= g
-            g *= 0.001
-            v[j] += g
-            # params -= lr_t * m / (sqrt(v) * c2 + eps), computed in place in a scratch buffer
-            np.sqrt(v[j], out=g)
-            g *= c2
-            g += 1e-8
-            np.divide(m[j], g, out=g)
-            g *= c1
-            params[j] -= g
+            if j == 0:
+                if len(cols):
+                    w, mm, vv = params[0][cols], m[0][cols], v[0][cols]
+                    _adam_step(w, g, mm, vv, c1, c2)
+                    params[0][cols], m[0][cols], v[0][cols] = w, mm, vv
+                continue
+            _adam_step(params[j], g, m[j], v[j], c1, c2)
     return params, total
 
 
