@@ -272,16 +272,16 @@ def unflatten(flat: np.ndarray, like) -> list[np.ndarray]:
 
 
 def dense_rows(pdf: pd.DataFrame, dim: int) -> np.ndarray:
-    """A float matrix from sparse (indices, values) or dense (values) columns of a pandas batch."""
+    """A float matrix from a pandas batch: rows with ``indices`` are sparse, rows without are dense values."""
     out = np.zeros((len(pdf), dim))
-    if "indices" in pdf.columns:
-        for r, (i, v) in enumerate(zip(pdf["indices"], pdf["values"])):
-            if i is not None and len(i):
-                out[r, np.asarray(i, dtype=np.int64)] = np.asarray(v, dtype=np.float64)
-    else:
-        for r, v in enumerate(pdf["values"]):
-            if v is not None and len(v):
-                out[r, :len(v)] = np.asarray(v, dtype=np.float64)
+    indices = pdf["indices"] if "indices" in pdf.columns else [None] * len(pdf)
+    for r, (i, v) in enumerate(zip(indices, pdf["values"])):
+        if v is None or not len(v):
+            continue
+        if i is None:
+            out[r, :len(v)] = np.asarray(v, dtype=np.float64)
+        else:
+            out[r, np.asarray(i, dtype=np.int64)] = np.asarray(v, dtype=np.float64)
     return out
 
 
@@ -290,12 +290,25 @@ _EPOCH_SCHEMA = T.StructType([T.StructField("model", T.IntegerType()), T.StructF
                               T.StructField("loss", T.DoubleType())])
 
 
+def _rows_for(spec: NetworkSpec, pdf: pd.DataFrame, training: bool) -> np.ndarray:
+    """The rows of a batch a spec may see: its ``group`` (``spec.extra["group"]``) if any, then, when
+    training, the rows outside its held-out fold, and when scoring per fold, the rows inside it."""
+    keep = np.ones(len(pdf), bool)
+    if "group" in spec.extra and "group" in pdf.columns:
+        keep &= (pdf["group"] == spec.extra["group"]).to_numpy()
+    if spec.held_out_fold is not None and "fold" in pdf.columns:
+        inside = (pdf["fold"] == spec.held_out_fold).to_numpy()
+        keep &= ~inside if training else inside
+    return keep
+
+
 def fit_networks(rows: DataFrame, specs: list[NetworkSpec], dim: int, max_epochs: int = 30, patience: int = 5,
-                 label: str = "label", partitions: int | None = None):
+                 label: str = "label", partitions: int | None = None, rows_per_partition: int = 5000):
     """Train every spec data-parallel on ``rows`` (label, [fold,] [indices,] values).
 
-    The rows are spread over ``partitions`` (default: the cluster's parallelism) once and stored in the
-    shared folder, so every epoch reads the same partitioning. Stops each model after ``max_epochs`` or
+    The rows are spread over ``partitions`` (default: one per ``rows_per_partition`` rows, at most the
+    cluster's parallelism) once and stored in the shared folder, so every epoch reads the same
+    partitioning. Stops each model after ``max_epochs`` or
     after ``patience`` epochs without a lower training loss, and returns (params per spec, training-loss
     history per spec).
     """
@@ -304,10 +317,12 @@ def fit_networks(rows: DataFrame, specs: list[NetworkSpec], dim: int, max_epochs
     stale = [0] * len(specs)
     active = [True] * len(specs)
     history = [[] for _ in specs]
-    cols = [c for c in ("indices", "values", label, "fold") if c in rows.columns]
+    cols = [c for c in ("indices", "values", label, "fold", "group") if c in rows.columns]
     spark = rows.sparkSession
-    n_parts = partitions or max(1, spark.sparkContext.defaultParallelism)
-    data = cut_lineage(rows.select(*cols).repartition(n_parts))
+    if partitions is None:
+        # Each partition ships a full model copy per epoch, so use no more partitions than the rows need.
+        partitions = max(1, min(spark.sparkContext.defaultParallelism, rows.count() // rows_per_partition))
+    data = cut_lineage(rows.select(*cols).repartition(partitions))
     for epoch in range(max_epochs):
         live = [j for j in range(len(specs)) if active[j]]
         if not live:
@@ -320,15 +335,15 @@ def fit_networks(rows: DataFrame, specs: list[NetworkSpec], dim: int, max_epochs
             if not frames:
                 return
             pdf = pd.concat(frames, ignore_index=True)
-            x = dense_rows(pdf, dim)
-            y = pdf[label].to_numpy(np.int64)
-            fold = pdf["fold"].to_numpy() if "fold" in pdf.columns else None
+            y_all = pdf[label].to_numpy(np.int64)
             for j, (spec, p) in models.items():
-                keep = np.ones(len(y), bool) if spec.held_out_fold is None else fold != spec.held_out_fold
+                keep = _rows_for(spec, pdf, training=True)
                 if not keep.any():
                     continue
+                x = dense_rows(pdf[keep], spec.input_size)
+                y = y_all[keep]
                 seed = hash((spec.seed, epoch, int(y.sum()), len(y))) & 0x7FFFFFFF
-                new, loss = train_local(spec, p, x[keep], y[keep], seed)
+                new, loss = train_local(spec, p, x, y, seed)
                 n = int(keep.sum())
                 flat = flatten(new) * n
                 for c, start in enumerate(range(0, flat.size, CHUNK)):
@@ -365,24 +380,23 @@ def fit_networks(rows: DataFrame, specs: list[NetworkSpec], dim: int, max_epochs
 
 def score_networks(rows: DataFrame, models: list[tuple[NetworkSpec, list]], dim: int, id_col: str = "post_id",
                    per_fold: bool = False) -> DataFrame:
-    """(id, model, probabilities) for each row and model; with ``per_fold`` a model scores only the rows of
-    its held-out fold."""
+    """(id, model, probabilities) for each row and model (within the model's group, if it has one); with
+    ``per_fold`` a model scores only the rows of its held-out fold."""
     spark = rows.sparkSession
     blob = spark.sparkContext.broadcast(pickle.dumps(models))
-    cols = [c for c in (id_col, "indices", "values", "fold") if c in rows.columns]
+    cols = [c for c in (id_col, "indices", "values", "fold", "group") if c in rows.columns]
     schema = f"{id_col} long, model int, probabilities array<double>"
 
     def run(batches):
         ms = pickle.loads(blob.value)
         for pdf in batches:
-            x = dense_rows(pdf, dim)
             for j, (spec, p) in enumerate(ms):
-                keep = np.ones(len(pdf), bool)
-                if per_fold and spec.held_out_fold is not None:
-                    keep = pdf["fold"].to_numpy() == spec.held_out_fold
+                keep = _rows_for(spec, pdf, training=False) if per_fold else np.ones(len(pdf), bool)
+                if not per_fold and "group" in spec.extra and "group" in pdf.columns:
+                    keep &= (pdf["group"] == spec.extra["group"]).to_numpy()
                 if not keep.any():
                     continue
-                probs = predict_proba(spec, p, x[keep])
+                probs = predict_proba(spec, p, dense_rows(pdf[keep], spec.input_size))
                 yield pd.DataFrame({id_col: pdf[id_col].to_numpy()[keep], "model": j, "probabilities": list(probs)})
 
     return rows.select(*cols).mapInPandas(run, schema)
