@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickersift.functions.chain import clean_text
 from tickersift.operators import vectors as vx
+from tickersift.session import cut_lineage
 from tickersift.sources.posts import labelled_corpus
 from tickersift.sources.tables import read_table
 from tickersift.sources.word_resources import read_word_resources
@@ -41,8 +42,10 @@ def mean_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vx.mean_vectors(cleaned_corpus(spark, data_dir), "post_id", "tokens", vectors, dim)
 
 
-def unknown_corpus_words(spark: SparkSession, data_dir: str, vectors: DataFrame) -> DataFrame:
-    tokens = cleaned_corpus(spark, data_dir).select(F.explode("tokens").alias("word")).distinct()
+def unknown_corpus_words(spark: SparkSession, data_dir: str, vectors: DataFrame,
+                         corpus: DataFrame | None = None) -> DataFrame:
+    corpus = cleaned_corpus(spark, data_dir) if corpus is None else corpus
+    tokens = corpus.select(F.explode("tokens").alias("word")).distinct()
     return tokens.join(vectors.select("word"), "word", "left_anti")
 
 
@@ -53,9 +56,10 @@ def subword_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_document_vectors(spark: SparkSession, data_dir: str, fallback_weight: float = 0.8) -> DataFrame:
     vectors, dim = clean_vectors(spark, data_dir)
-    fallback = vx.subword_vectors(unknown_corpus_words(spark, data_dir, vectors), vectors)
-    return vx.weighted_document_vectors(cleaned_corpus(spark, data_dir), "post_id", "tokens", vectors, fallback,
-                                        dim, fallback_weight)
+    # The cleaned corpus feeds both the unknown words and the document vectors; clean it once.
+    corpus = cut_lineage(cleaned_corpus(spark, data_dir))
+    fallback = vx.subword_vectors(unknown_corpus_words(spark, data_dir, vectors, corpus), vectors)
+    return vx.weighted_document_vectors(corpus, "post_id", "tokens", vectors, fallback, dim, fallback_weight)
 
 
 def context_pairs(spark: SparkSession, data_dir: str, offsets=CONTEXT_OFFSETS) -> DataFrame:
