@@ -25,6 +25,12 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its filesystem (local, HDFS or object store alike)."""
+    fs, jpath, _ = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
     """Version numbers under ``path`` whose snapshot was committed (holds ``_SUCCESS``)."""
     fs, root, jvm = _fs(spark, path)
