@@ -39,7 +39,7 @@ def actual_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_posts(spark, data_dir).filter(valid_label()).select("post_id", F.col("label").alias("actual"))
 
 
-def judged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def rows_with_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold member rows with the post's actual label."""
     return out_of_fold_rows(spark, data_dir).join(actual_labels(spark, data_dir), "post_id")
 
@@ -59,7 +59,7 @@ def hard_vote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _member_cells(spark: SparkSession, data_dir: str, keys=("member",)) -> DataFrame:
-    return mt.confusion_cells(judged_rows(spark, data_dir), keys)
+    return mt.confusion_cells(rows_with_actual(spark, data_dir), keys)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def fold_metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def focal_loss(spark: SparkSession, data_dir: str, gamma: float = 2.0) -> DataFrame:
-    rows = judged_rows(spark, data_dir).filter(F.col("logits").isNotNull())
+    rows = rows_with_actual(spark, data_dir).filter(F.col("logits").isNotNull())
     return mt.focal_loss(rows, ["member"], gamma, label="actual")
 
 
@@ -184,22 +184,22 @@ def write_fold_metrics(spark: SparkSession, data_dir: str, out_path: str | None
 # Reference SQL (DuckDB, over the input tables registered as views) stating what several jobs above
 # return. Tests compare each job with its statement.
 
-_JUDGED_SQL = """
+_MEMBER_ROWS_SQL = """
 WITH cur AS (
   SELECT post_id, label FROM (
     SELECT *, row_number() OVER (PARTITION BY post_id
       ORDER BY received_at DESC, text ASC NULLS FIRST, account, posted_at NULLS FIRST, lang NULLS FIRST, label NULLS FIRST) AS rn
     FROM market_posts) WHERE rn = 1),
 mo AS (SELECT DISTINCT post_id, member, fold, logits, predicted FROM member_outputs),
-judged AS (
+with_actual AS (
   SELECT mo.*, cur.label AS actual FROM mo JOIN cur USING (post_id)
   WHERE mo.fold IS NOT NULL AND cur.label IN (0, 1, 2)),
 grid AS (
   SELECT m.member, a.actual, p.predicted
-  FROM (SELECT DISTINCT member FROM judged) m, range(3) a(actual), range(3) p(predicted)),
+  FROM (SELECT DISTINCT member FROM with_actual) m, range(3) a(actual), range(3) p(predicted)),
 cells AS (
   SELECT g.member, g.actual, g.predicted, count(j.post_id) AS posts
-  FROM grid g LEFT JOIN judged j
+  FROM grid g LEFT JOIN with_actual j
     ON j.member = g.member AND j.actual = g.actual AND j.predicted = g.predicted
   GROUP BY ALL),
 per_class AS (
@@ -221,15 +221,15 @@ report_f1 AS (
   FROM report)
 """
 
-CONFUSION_MATRIX_SQL = _JUDGED_SQL + """
+CONFUSION_MATRIX_SQL = _MEMBER_ROWS_SQL + """
 SELECT member, actual, predicted, CAST(posts AS BIGINT) AS posts FROM cells
 """
 
-CLASS_REPORT_SQL = _JUDGED_SQL + """
+CLASS_REPORT_SQL = _MEMBER_ROWS_SQL + """
 SELECT member, class, precision, recall, f1, CAST(support AS BIGINT) AS support, accuracy FROM report_f1
 """
 
-AVERAGED_SCORES_SQL = _JUDGED_SQL + """
+AVERAGED_SCORES_SQL = _MEMBER_ROWS_SQL + """
 SELECT member, avg(precision) AS macro_precision, avg(recall) AS macro_recall, avg(f1) AS macro_f1,
   CASE WHEN sum(support) = 0 THEN 0.0 ELSE sum(precision * support) / sum(support) END AS weighted_precision,
   CASE WHEN sum(support) = 0 THEN 0.0 ELSE sum(recall * support) / sum(support) END AS weighted_recall,
@@ -237,11 +237,11 @@ SELECT member, avg(precision) AS macro_precision, avg(recall) AS macro_recall, a
 FROM report_f1 GROUP BY member
 """
 
-BALANCED_ACCURACY_SQL = _JUDGED_SQL + """
+BALANCED_ACCURACY_SQL = _MEMBER_ROWS_SQL + """
 SELECT member, avg(recall) FILTER (WHERE support > 0) AS balanced_accuracy FROM report_f1 GROUP BY member
 """
 
-MATTHEWS_CORRELATION_SQL = _JUDGED_SQL + """
+MATTHEWS_CORRELATION_SQL = _MEMBER_ROWS_SQL + """
 SELECT member,
   CASE WHEN (s * s - pp) * (s * s - tt) <= 0 THEN 0.0 ELSE (c * s - pt) / sqrt((s * s - pp) * (s * s - tt)) END AS mcc
 FROM (SELECT member, sum(tp)::DOUBLE AS c, sum(support)::DOUBLE AS s,
@@ -250,8 +250,8 @@ FROM (SELECT member, sum(tp)::DOUBLE AS c, sum(support)::DOUBLE AS s,
       FROM report_f1 GROUP BY member)
 """
 
-FOCAL_LOSS_SQL = _JUDGED_SQL + """
-, rows AS (SELECT member, actual, list_transform(logits, lambda x: x::DOUBLE) AS x FROM judged WHERE logits IS NOT NULL),
+FOCAL_LOSS_SQL = _MEMBER_ROWS_SQL + """
+, rows AS (SELECT member, actual, list_transform(logits, lambda x: x::DOUBLE) AS x FROM with_actual WHERE logits IS NOT NULL),
 counts AS (SELECT member, actual, count(*) AS n FROM rows GROUP BY ALL),
 alphas AS (SELECT member, actual,
   sum(n) OVER (PARTITION BY member) / (count(*) OVER (PARTITION BY member) * n) AS alpha FROM counts),
