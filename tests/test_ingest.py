@@ -95,6 +95,8 @@ def test_stream_ingest_restart_matches_batch(spark, small_dir):
     assert len(restarted.store.versions()) > len(first_versions)
     assert_matches_sql(restarted.clean(), streams.STREAM_INGEST_SQL, small_dir)
     assert restarted.quarantine().filter("reason not in ('null_text', 'bad_label')").count() == 0
+    recorded = {r.post_id for r in restarted.quarantine_records().select("post_id").collect()}
+    assert {r.post_id for r in restarted.quarantine().collect()} <= recorded
 
 
 def test_stream_daily_counts_replay_matches_batch(spark, small_dir):

@@ -79,15 +79,27 @@ class PostIngest:
         self.store = SnapshotStore(spark, f"{self.root}/posts", POSTS_SCHEMA, current_rows)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.merge(batch, int(batch_id))
+        v = int(batch_id)
+        self.store.merge(batch, v)
+        # Quarantine sink: the batch's posts whose winning row is invalid, written under the batch id so a
+        # replay overwrites the same records.
+        ids = batch.select("post_id").distinct()
+        winners = self.store.read(v).join(ids, "post_id", "left_semi")
+        (winners.select("post_id", labelled_reason().alias("reason")).filter(F.col("reason").isNotNull())
+         .write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={v}"))
 
     def run(self, stream: DataFrame) -> None:
         run_to_end(stream, self.handle, f"{self.root}/checkpoint")
 
+    def quarantine_records(self) -> DataFrame:
+        """Every batch's quarantine records (post_id, reason, batch)."""
+        return self.spark.read.parquet(f"{self.root}/quarantine")
+
     def clean(self) -> DataFrame:
         return self.store.current().filter(labelled_reason().isNull()).select(*LABELLED_COLUMNS)
 
     def quarantine(self) -> DataFrame:
+        """Posts whose current winning row is invalid, with the reason (a later valid delivery clears it)."""
         return self.store.current().select("post_id", labelled_reason().alias("reason")).filter(
             F.col("reason").isNotNull())
 
