@@ -25,13 +25,17 @@ from tickersift.llm.tables import read_corpus_table, read_documents
 FEATURES = 1 << 18
 FOLDS = 4
 #: A word teaches nothing below this share of the labelled texts.
-RARE = 0.001
+RARE = 0.002
 _WORD = re.compile(r"[^\W\d_]+")
 
 
 def word_features(text: str | None) -> np.ndarray:
-    """The features of the distinct words of ``text``: runs of letters, in lower case."""
+    """The features of the distinct words of ``text`` (runs of letters, in lower case) and of their beginnings.
+
+    Beginnings of 4 and 5 letters, marked by a hyphen, stand for the inflected and compound forms of a word.
+    """
     words = set(_WORD.findall((text or "").lower()))
+    words |= {w[:n] + "-" for w in words for n in (4, 5) if len(w) > n}
     return np.unique(np.fromiter((xxhash.xxh3_64_intdigest(w) & (FEATURES - 1) for w in words), np.int64, len(words)))
 
 
