@@ -32,8 +32,8 @@ def _cut(tokenizer_file: str, sequence_length: int, end_id: int):
         encoder = text_encoder(tokenizer_file)
         for batch in batches:
             out: list[tuple] = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = encoder.ids(text) + end
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist())):
+                ids = text + end
                 for piece, at in enumerate(range(0, len(ids), 4 * sequence_length)):
                     own = ids[at:at + 4 * sequence_length]
                     out.append((doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own)))

@@ -147,10 +147,11 @@ def _shards(tokenizer_file: str, end_id: int):
         encoder = text_encoder(tokenizer_file)
         number, doc_ids, texts, size = None, [], [], 0
         for batch in batches:
-            for part, doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("part", "doc_id", "text"))):
+            columns = (batch.column(c).to_pylist() for c in ("part", "doc_id", "text"))
+            for part, doc_id, ids in zip(next(columns), next(columns), encoder.encode(next(columns))):
                 number = part << 32 if number is None else number
                 doc_ids.append(doc_id)
-                texts.append(encoder.ids(text) + end)
+                texts.append(ids + end)
                 size += len(texts[-1]) // 4
                 if size >= SHARD_TOKENS:
                     yield shard(number, doc_ids, texts)

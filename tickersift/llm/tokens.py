@@ -1,37 +1,24 @@
 """Token ids of whole texts by a public tokenizer, for functions that run on Arrow batches.
 
-Most words of a corpus are repeats, so each worker keeps the ids of the words it has met, in two generations
-of bounded size. This is exact only for tokenizers that drop white space and never merge across it; the class
-checks this on a sample sentence and otherwise encodes every text as one piece.
+Most words of a corpus are repeats, so each worker keeps the ids of the words it has met, in two generations of
+bounded size. This is exact only for tokenizers that drop white space and never merge across it; the encoder
+checks such properties on sample words and does without a shortcut whose property is missing.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 
 #: Words kept in each of the two generations.
 REMEMBERED = 400_000
-
-
-class _Words(dict):
-    """Word -> little-endian 32-bit ids. When full, it becomes the older generation and starts anew."""
-
-    def __init__(self, encode):
-        super().__init__()
-        self.encode, self.older = encode, {}
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.older.get(word)
-        if ids is None:
-            ids = np.array(self.encode(word), "<u4").tobytes()
-        if len(self) >= REMEMBERED:
-            self.older = dict(self)
-            self.clear()
-        self[word] = ids
-        return ids
+#: Texts whose words are looked up together.
+TOGETHER = 500
+#: These split words for Python but are no white space for tokenizers.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
 class TextEncoder:
@@ -41,19 +28,66 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         probe = "It's  one\tsmall\n\nTEST, isn't it?"
-        self.by_word = self._whole(probe) == [i for w in probe.split() for i in self._whole(w)]
-        self.words = _Words(self._whole)
-
-    def _whole(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def ids(self, text: str | None) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit integers; a null text has none."""
-        if not text:
-            return b""
-        if not self.by_word:
-            return np.array(self._whole(text), "<u4").tobytes()
-        return b"".join(map(self.words.__getitem__, text.split()))
+        self.by_word = self._whole(probe) == b"".join(map(self._whole, probe.split()))
+        self.folds_case = self._whole("TEST small") == self._whole("test SMALL")
+        self.splits_stops = self._whole("tests.") == self._whole("tests") + self._whole(".")
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        #: Whether an id ends a word, for vocabularies that mark this.
+        self.final = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.final[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _parts(self, word: str) -> tuple[str, ...]:
+        """Likelier words with the same ids: without capitals, and with full stops and the like at the end apart."""
+        if self.folds_case and word.isascii() and "<" not in word:  # control strings are case-sensitive
+            word = word.lower()
+        core = word.rstrip(".,;:!?") if self.splits_stops else word
+        return (core, word[len(core):]) if core != word and core[-1:].isalpha() else (word,)
+
+    def _letters(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of words made of letters only, encoded as one text and cut where a word ends."""
+        for at in range(0, len(words), 1000):
+            some = words[at:at + 1000]
+            ids = self._whole(" ".join(some))
+            ends = 4 * (np.flatnonzero(self.final[np.frombuffer(ids, "<u4")]) + 1)
+            if len(ends) == len(some):
+                yield from (ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist()))
+            else:
+                yield from map(self._whole, some)
+
+    def _learn(self, words: set[str]) -> None:
+        if len(self.known) >= REMEMBERED:
+            self.known, self.older = {}, self.known
+        new = {}
+        for word in words - self.known.keys():
+            if (ids := self.older.get(word)) is None:
+                new[word] = self._parts(word)
+            else:
+                self.known[word] = ids
+        parts = {p for each in new.values() for p in each} - self.known.keys()
+        letters = [p for p in parts if p.isalpha()]
+        self.known.update(zip(letters, self._letters(letters)))
+        self.known.update((p, self._whole(p)) for p in parts if not p.isalpha())
+        for word, each in new.items():
+            self.known[word] = b"".join([self.known[p] for p in each])
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
+        texts = [t or "" for t in texts]
+        for at in range(0, len(texts), TOGETHER):
+            some = texts[at:at + TOGETHER]
+            if not self.by_word:
+                yield from map(self._whole, some)
+                continue
+            words = [None if any(c in t for c in SEPARATORS) else t.split() for t in some]
+            self._learn(set().union(*(w for w in words if w)))
+            known = self.known
+            for text, own in zip(some, words):
+                yield self._whole(text) if own is None else b"".join([known[w] for w in own])
 
 
 @lru_cache(maxsize=2)
