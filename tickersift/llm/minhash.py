@@ -8,8 +8,7 @@ that one shingle adds to all coordinates therefore lie next to each other in mem
 Signatures are cut into bands, and documents that agree in a band are candidates. A link counts only when
 the full shingle sets confirm it. Copies cost little: documents with equal shingle sets are one node; in a
 bucket, all nodes are first compared with two of its members only; and what these links leave apart is
-compared by signature, in blocks of bounded size, so no bucket is ever gathered in one task or written out
-as pairs.
+compared in blocks of bounded size, so no bucket is ever gathered in one task or written out as pairs.
 """
 
 from __future__ import annotations
@@ -33,7 +32,7 @@ RING_BITS = 20
 BANDS = 30
 BAND_ROWS = 6
 #: Blocks of this many members of a bucket are compared with each other.
-BLOCK = 512
+BLOCK = 256
 #: Standard errors by which a signature's estimate may fall short before a pair is left out.
 MARGIN = 4.5
 
@@ -108,40 +107,63 @@ def _confirm(percent: int):
     return run
 
 
+def _node_sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
+    """(node, shingles) for the ``wanted`` nodes, made from the text of one document each."""
+    named = wanted.select("node").distinct().join(nodes.select("node", "high", "low", "first_id"), "node")
+    texts = docs.join(named, F.col("doc_id").eqNullSafe(F.col("first_id")))
+    return cut_lineage(texts.select("node", "high", "low", "text").mapInArrow(_sets(shingle_words), "node long, shingles binary")
+                       .dropDuplicates(["node"]))
+
+
 def _confirmed(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) of nodes whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
-    texts = docs.join(wanted.select("node", "high", "low", "first_id"), F.col("doc_id").eqNullSafe(F.col("first_id")))
-    sets = cut_lineage(texts.select("node", "high", "low", "text")
-                       .mapInArrow(_sets(shingle_words), "node long, shingles binary").dropDuplicates(["node"]))
+    sets = _node_sets(docs, nodes, pairs.select(F.explode(F.array("a", "b")).alias("node")), shingle_words)
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b"))
     return cut_lineage(both.select("a", "b", "set_a", "set_b").mapInArrow(_confirm(percent), "a long, b long"))
 
 
-def _compare_blocks(threshold: float):
-    """Pairs of a block pair that may be similar, are not yet connected, and first meet in this band."""
+def _link_blocks(threshold: float, percent: int):
+    """Links between groups that two blocks of a bucket have in common, each confirmed on the full sets.
+
+    Signatures say which members to compare, the most similar first; a confirmed link settles its two groups.
+    Members that already met in an earlier band are left out.
+    """
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        out = []
         left, right = rows[rows["first"]], rows[~rows["first"]]
         right = right if len(right) else left  # a block compared with itself comes once
+        links: set[tuple[int, int]] = set()
         if len(left):
             band = int(left["band"].iloc[0])
             x = np.frombuffer(b"".join(left["signature"]), np.uint8).reshape(len(left), -1)
             y = np.frombuffer(b"".join(right["signature"]), np.uint8).reshape(len(right), -1)
-            a, b = left["node"].to_numpy(), right["node"].to_numpy()
+            sets_a = [np.frombuffer(b, np.uint64) for b in left["shingles"]]
+            sets_b = [np.frombuffer(b, np.uint64) for b in right["shingles"]]
+            sizes = np.array([len(b) for b in sets_b])
             ca, cb = left["component"].to_numpy(), right["component"].to_numpy()
             for i in range(len(x)):
+                size = len(sets_a[i])
                 same = y == x[i]
-                hit = (same.mean(axis=1) >= threshold) & (cb != ca[i]) & ((b > a[i]) | (left is not right))
+                shared = same.mean(axis=1)
+                hit = (shared >= threshold) & (cb != ca[i]) & (100 * np.minimum(sizes, size) >= percent * np.maximum(sizes, size))
                 if band and hit.any():
-                    earlier = same[:, :band * BAND_ROWS].reshape(len(y), band, BAND_ROWS).all(axis=2).any(axis=1)
-                    hit &= ~earlier
-                out.append(pd.DataFrame({"a": np.minimum(a[i], b[hit]), "b": np.maximum(a[i], b[hit])}))
-        return pd.concat(out) if out else pd.DataFrame({"a": [], "b": []}, dtype="int64")
+                    hit &= ~same[:, :band * BAND_ROWS].reshape(len(y), band, BAND_ROWS).all(axis=2).any(axis=1)
+                at = np.flatnonzero(hit)
+                for j in at[np.argsort(-shared[at])]:
+                    pair = (min(ca[i], cb[j]), max(ca[i], cb[j]))
+                    if pair not in links and linked(sets_a[i], sets_b[j], percent):
+                        links.add(pair)
+        return pd.DataFrame(list(links), columns=["a", "b"], dtype="int64")
     return run
 
 
+def _regrouped(nodes: DataFrame, groups: DataFrame, joined: DataFrame) -> DataFrame:
+    """(node, component) after the components of ``groups`` were ``joined``; nodes outside both stay out."""
+    placed = nodes.select("node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    heads = joined.select(F.col("node").alias("component"), F.col("component").alias("head"))
+    return cut_lineage(placed.join(heads, "component", "left").select("node", F.coalesce("head", "component").alias("component")))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of near-duplicate documents among ``docs`` (doc_id, text; other columns are ignored).
 
@@ -181,18 +203,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                                           F.count(F.lit(1)).alias("size"))
              .filter((F.col("c1") != F.col("c2")) & (F.col("size") > 2))
              .select("bucket", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")))
-    rows = (placed.join(apart, "bucket").join(nodes.select("node", "signature"), "node")
+    unsettled = cut_lineage(placed.join(apart, "bucket"))
+    rows = (unsettled.join(nodes.select("node", "signature"), "node")
+            .join(_node_sets(docs, nodes, unsettled, shingle_words), "node")
             .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))
     turns = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         F.least("own", other).alias("low"), F.greatest("own", other).alias("high"))))
-    rest = (rows.select("bucket", "band", "node", "component", "signature", "own", turns.alias("pair"))
-            .select(F.xxhash64("bucket", "pair.low", "pair.high").alias("pair"), "band", "node", "component",
-                    "signature", (F.col("own") == F.col("pair.low")).alias("first"))
-            .groupBy("pair").applyInPandas(_compare_blocks(threshold), "a long, b long"))
-    rest = cut_lineage(rest.join(stars, ["a", "b"], "left_anti"))
-    if not rest.isEmpty():
-        links = links.union(_confirmed(docs, nodes, rest, shingle_words, percent))
-        groups = connected_components(links)
+    late = (rows.select("bucket", "band", "component", "signature", "shingles", "own", turns.alias("pair"))
+            .select(F.xxhash64("bucket", "pair.low", "pair.high").alias("pair"), "band", "component", "signature", "shingles",
+                    (F.col("own") == F.col("pair.low")).alias("first"))
+            .groupBy("pair").applyInPandas(_link_blocks(threshold, percent), "a long, b long"))
+    groups = _regrouped(nodes, groups, connected_components(late))
 
     lowest = (groups.join(nodes.select("node", "first_id"), "node").groupBy("component")
               .agg(F.min("first_id").alias("component_id")))
