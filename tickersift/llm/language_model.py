@@ -37,6 +37,13 @@ BIGRAM_WEIGHT = 0.2
 _END = np.array([word_hash(b"", seed=1)], np.uint64)  # no word hashes with this seed
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, which bounds the memory that arrays over all tokens of a batch take."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def text_tokens(text: str | None) -> np.ndarray:
     """Hashes of the words of ``text``, in lower case, and of the end that follows them."""
     return np.concatenate([hash_words(split_words(text)), _END])
@@ -50,7 +57,7 @@ def bigrams(tokens: np.ndarray) -> np.ndarray:
 def _counted(kinds: tuple) -> callable:
     """Count the token hashes (and bigrams) of each batch before they are shuffled."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, 4000):
             tokens = [text_tokens(t) for t in batch.column("text").to_pylist()]
             if tokens:
                 grams = np.concatenate([kind(t) for kind in kinds for t in tokens])
@@ -136,7 +143,7 @@ def _score(shared, words: np.ndarray, counts: np.ndarray, total: int, distinct:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = CountFilter(shared.value)
-        for batch in batches:
+        for batch in in_slices(batches, 1000):
             texts = [text_tokens(t) for t in batch.column("text").to_pylist()]
             if not texts:
                 continue
