@@ -62,6 +62,8 @@ def pieces(item: str, budget: int) -> list[tuple[int, str]]:
 
 def _search(items: list[tuple[int, str]], edits_percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not items:
+            return
         places: dict[str, list[tuple[int, int]]] = {}
         budgets = [len(text) * edits_percent // 100 for _, text in items]
         for n, (_, text) in enumerate(items):
