@@ -55,8 +55,11 @@ def equal_width_histogram(long: DataFrame, bins_per_measure: dict[str, int], mea
     bounds = long.groupBy(measure).agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
     bounds = bounds.join(F.broadcast(nb), measure).withColumn("w", (F.col("hi") - F.col("lo")) / F.col("bins"))
     x = F.col(value)
-    b = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
-        F.least(F.floor((x - F.col("lo")) / F.col("w")).cast("int") + 1, F.col("bins")))
+    near = F.floor((x - F.col("lo")) / F.col("w")).cast("int") + 1
+    # Division may round to the wrong side of an edge; the bounds that the result shows decide.
+    exact = (near + (x >= F.col("lo") + near * F.col("w")).cast("int")
+             - (x < F.col("lo") + (near - 1) * F.col("w")).cast("int"))
+    b = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(F.greatest(F.lit(1), F.least(exact, F.col("bins"))))
     counts = (long.join(F.broadcast(bounds.select(measure, "lo", "hi", "w", "bins")), measure)
               .select(measure, b.alias("bin")).groupBy(measure, "bin").agg(F.count(F.lit(1)).alias("posts")))
     grid = bounds.select(measure, "lo", "w", F.explode(F.sequence(F.lit(1), F.col("bins"))).alias("bin"))
