@@ -1,5 +1,6 @@
 """Values that fall right on an edge: tied remainders and bin bounds."""
 
+from tickersift.operators.extractors import lookup_encoder
 from tickersift.operators.profile import equal_width_histogram
 from tickersift.operators.splits import largest_remainder_quotas
 
@@ -18,3 +19,10 @@ def test_lengths_on_a_bound_open_the_next_bin(spark):
         for r in found:
             want = sum(r.lower <= x < r.upper or (r.bin == bins and x == top) for x in range(top + 1))
             assert r.posts == want, r
+
+
+def test_words_that_differ_in_case_keep_their_own_vectors(spark):
+    words = spark.createDataFrame([("Up", [1.0]), ("up", [2.0]), ("ZORV", [3.0]), ("Zorv", [4.0])], "word string, vector array<double>")
+    states, mask = lookup_encoder(words, 1)(["Up up UP zorv " + "up " * 200, None])
+    assert states[0, :4, 0].tolist() == [1.0, 2.0, 2.0, 3.0]
+    assert mask.sum(axis=1).tolist() == [204, 0]
