@@ -8,17 +8,74 @@ checks such properties on sample words and does without a shortcut whose propert
 from __future__ import annotations
 
 import os
+import re
+import struct
+import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
-import numpy as np
-
 #: Words kept in each of the two generations.
 REMEMBERED = 400_000
-#: Texts whose words are looked up together.
-TOGETHER = 500
 #: These split words for Python but are no white space for tokenizers.
-SEPARATORS = "\x1c\x1d\x1e\x1f"
+SEPARATORS = re.compile("[\x1c-\x1f]")
+#: Runs that such tokenizers encode apart: letters, single digits, other signs.
+RUNS = re.compile("[a-z]+|[0-9]|[^a-z0-9]+")
+#: Letters up to here have had the same properties in all versions of Unicode that are in use.
+LAST_LETTER = 0x52F
+
+
+class WordIds(dict):
+    """Ids by word; a word that is missing is encoded and kept."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.older: dict[str, bytes] = {}
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        small = [c for c in map(chr, range(0x80, LAST_LETTER + 1))
+                 if c.isalpha() and c == c.lower() == unicodedata.normalize("NFC", c)]
+        self.spelling = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in small}
+        self.letters = {*small, *"abcdefghijklmnopqrstuvwxyz"}
+        samples = "It's TEST, tests.&& (a1b22) Étude señor*** naïve_x ÜBER straße 3.5% жизнь".split()
+        self.by_runs = True
+        self.by_runs = all(self._encode(w) == self.whole(w) for w in samples)
+        self.clear()
+
+    def whole(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _run(self, run: str) -> bytes:
+        ids = [token.id for token in self.model.tokenize(run)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _encode(self, word: str) -> bytes:
+        if "'" in word or "<" in word or "Σ" in word:  # short forms, control strings, a letter with two small forms
+            return self.whole(word)
+        small = word.lower()
+        if word.isascii() and word.isprintable():
+            if small.isalpha():
+                return self._run(small) if small == word else self[small]
+            return b"".join([self[r] if r.isalpha() else self._run(r) for r in RUNS.findall(small)])
+        core = small.rstrip("!\"#$%&()*+,-./:;=?@[]_")
+        if not self.letters.issuperset(core):
+            return self.whole(word)
+        return self._run(core.translate(self.spelling)) + (self._run(small[len(core):]) if core != small else b"")
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self._encode(word) if self.by_runs else self.whole(word)
+        self[word] = ids
+        return ids
+
+    def forget(self) -> None:
+        """Start a new generation once this one is full."""
+        if len(self) >= REMEMBERED:
+            self.older = dict(self)
+            self.clear()
 
 
 class TextEncoder:
@@ -26,68 +83,21 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
+        self.known = WordIds(Tokenizer.from_file(path))
         probe = "It's  one\tsmall\n\nTEST, isn't it?"
-        self.by_word = self._whole(probe) == b"".join(map(self._whole, probe.split()))
-        self.folds_case = self._whole("TEST small") == self._whole("test SMALL")
-        self.splits_stops = self._whole("tests.") == self._whole("tests") + self._whole(".")
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        #: Whether an id ends a word, for vocabularies that mark this.
-        self.final = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.final[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _parts(self, word: str) -> tuple[str, ...]:
-        """Likelier words with the same ids: without capitals, and with full stops and the like at the end apart."""
-        if self.folds_case and word.isascii() and "<" not in word:  # control strings are case-sensitive
-            word = word.lower()
-        core = word.rstrip(".,;:!?") if self.splits_stops else word
-        return (core, word[len(core):]) if core != word and core[-1:].isalpha() else (word,)
-
-    def _letters(self, words: list[str]) -> Iterator[bytes]:
-        """The ids of words made of letters only, encoded as one text and cut where a word ends."""
-        for at in range(0, len(words), 1000):
-            some = words[at:at + 1000]
-            ids = self._whole(" ".join(some))
-            ends = 4 * (np.flatnonzero(self.final[np.frombuffer(ids, "<u4")]) + 1)
-            if len(ends) == len(some):
-                yield from (ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist()))
-            else:
-                yield from map(self._whole, some)
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self.known) >= REMEMBERED:
-            self.known, self.older = {}, self.known
-        new = {}
-        for word in words - self.known.keys():
-            if (ids := self.older.get(word)) is None:
-                new[word] = self._parts(word)
-            else:
-                self.known[word] = ids
-        parts = {p for each in new.values() for p in each} - self.known.keys()
-        letters = [p for p in parts if p.isalpha()]
-        self.known.update(zip(letters, self._letters(letters)))
-        self.known.update((p, self._whole(p)) for p in parts if not p.isalpha())
-        for word, each in new.items():
-            self.known[word] = b"".join([self.known[p] for p in each])
+        self.by_word = self.known.whole(probe) == b"".join(map(self.known.whole, probe.split()))
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
-        texts = [t or "" for t in texts]
-        for at in range(0, len(texts), TOGETHER):
-            some = texts[at:at + TOGETHER]
-            if not self.by_word:
-                yield from map(self._whole, some)
-                continue
-            words = [None if any(c in t for c in SEPARATORS) else t.split() for t in some]
-            self._learn(set().union(*(w for w in words if w)))
-            known = self.known
-            for text, own in zip(some, words):
-                yield self._whole(text) if own is None else b"".join([known[w] for w in own])
+        known = self.known
+        for text in texts:
+            if not text:
+                yield b""
+            elif self.by_word and not SEPARATORS.search(text):
+                yield b"".join(map(known.__getitem__, text.split()))
+                known.forget()
+            else:
+                yield known.whole(text)
 
 
 @lru_cache(maxsize=2)
