@@ -29,6 +29,13 @@ def test_words_encode_like_whole_texts(tokenizer_file, ids_of, texts):
     assert list(TextEncoder(tokenizer_file).encode(every)) == [np.array(ids_of(t), "<u4").tobytes() for t in every]
 
 
+def test_words_of_odd_characters(tokenizer_file, ids_of):
+    characters = [chr(c) for c in range(0x21, 0x600)] + list("\u212b\u212a\u1e9e\u2126\u0301中\ufb01\u2160\u200d😀")
+    rng = np.random.default_rng(5)
+    words = ["".join(rng.choice(characters[:94] if i % 2 else characters, 5)) for i in range(4000)]
+    assert list(TextEncoder(tokenizer_file).encode(words)) == [np.array(ids_of(w), "<u4").tobytes() for w in words]
+
+
 @pytest.mark.parametrize("length", [16, 2048])
 def test_packing(documents, texts, tokenizer_file, ids_of, length):
     want = Counter()
@@ -70,9 +77,9 @@ def test_compression_is_exact_and_keeps_documents_apart():
         ids = rng.zipf(1.3, size).clip(max=3000).astype(np.uint32)
         last = rng.random(size) < 0.05
         last[-1] = True
-        first, rules, symbols, ends = compress(ids, last)
+        first, rules, symbols, ends = compress(ids, np.flatnonzero(last))
         assert (expand(first, rules, symbols) == ids).all()
-        sizes = np.array([len(expand(first, rules, s)) for s in np.split(symbols, np.flatnonzero(ends) + 1)[:-1]])
+        sizes = np.array([len(expand(first, rules, s)) for s in np.split(symbols, ends + 1)[:-1]])
         assert (np.cumsum(sizes) - 1 == np.flatnonzero(last)).all()
 
 

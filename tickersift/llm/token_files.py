@@ -47,47 +47,50 @@ SCHEMA = ("shard long, width int, first_rule long, rules binary, lengths binary,
           "doc_symbols array<long>, tokens long")
 
 
-def compress(ids: np.ndarray, last: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
-    """(first rule's symbol, rules, symbols, last) for ``ids``; ``last`` marks the final token of each document."""
-    symbols, first = ids.astype(np.int64), int(ids.max(initial=0)) + 1
+def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """(first rule's symbol, rules, symbols, ends) for ``ids``; ``ends`` are the places of each document's last one."""
+    symbols, first = ids.astype(np.uint32), int(ids.max(initial=0)) + 1
     rules: list[np.ndarray] = []
     following = first
     for _ in range(PASSES):
         if len(symbols) < 2:
             break
         a, b = symbols[:-1], symbols[1:]
-        bucket = (a * 0x9E3779B1 + b * 0x85EBCA6B >> 7) & (_BUCKETS - 1)
-        counts = np.bincount(bucket[~last[:-1]], minlength=_BUCKETS)
-        common = np.argpartition(counts, -RULES_PER_PASS)[-RULES_PER_PASS:]
-        chosen = np.full(_BUCKETS, -1, np.int32)
-        chosen[common[counts[common] >= LEAST]] = 0
-        at = np.flatnonzero((chosen[bucket] == 0) & ~last[:-1])
+        bucket = (a * np.uint32(0x9E3779B1) + b * np.uint32(0x85EBCA6B) >> np.uint32(12)).astype(np.intp)
+        bucket[ends[:-1]] = _BUCKETS  # never chosen: these pairs cross the end of a document
+        counts = np.bincount(bucket, minlength=_BUCKETS + 1)[:_BUCKETS]
+        common = np.flatnonzero(counts >= LEAST)
+        if len(common) > RULES_PER_PASS:
+            common = common[np.argpartition(counts[common], -RULES_PER_PASS)[-RULES_PER_PASS:]]
+        chosen = np.zeros(_BUCKETS + 1, bool)
+        chosen[common] = True
+        at = np.flatnonzero(chosen[bucket])
         # Different pairs may share a bucket; the one that comes last stands for it.
+        own = bucket[at]
         owner = np.zeros(_BUCKETS, np.int64)
-        owner[bucket[at]] = at
-        mine = owner[bucket[at]]
-        at = at[(a[at] == a[mine]) & (b[at] == b[mine])]
+        owner[own] = at
+        mine = owner[own]
+        same = (a[at] == a[mine]) & (b[at] == b[mine])
+        at, own = at[same], own[same]
         # Of overlapping pairs, every second one is replaced, from the left.
         starts = np.concatenate(([True], np.diff(at) > 1)) if len(at) else np.empty(0, bool)
-        run = np.maximum.accumulate(np.where(starts, np.arange(len(at)), 0))
-        at = at[(np.arange(len(at)) - run) % 2 == 0]
-        used = np.bincount(bucket[at], minlength=_BUCKETS)
-        keep = np.flatnonzero(used >= LEAST)
+        place = np.arange(len(at))
+        every = (place - np.maximum.accumulate(np.where(starts, place, 0))) % 2 == 0
+        at, own = at[every], own[every]
+        keep = np.flatnonzero(np.bincount(own, minlength=_BUCKETS) >= LEAST)
         if not len(keep):
             break
-        chosen[:] = -1
-        chosen[keep] = np.arange(len(keep))
-        at = at[chosen[bucket[at]] >= 0]
-        rules.append(np.stack([a[owner[keep]], b[owner[keep]]], axis=1))
-        symbols = symbols.copy()
-        symbols[at] = following + chosen[bucket[at]]
-        last = last.copy()
-        last[at] = last[at + 1]
+        number = np.full(_BUCKETS, -1, np.int64)
+        number[keep] = np.arange(len(keep))
+        new = number[own]
+        at, new = at[new >= 0], new[new >= 0]
+        rules.append(np.stack([a[owner[keep]], b[owner[keep]]], axis=1).astype(np.int64))
         stay = np.ones(len(symbols), bool)
         stay[at + 1] = False
-        symbols, last = symbols[stay], last[stay]
+        symbols[at] = following + new
+        symbols, ends = symbols[stay], ends - np.searchsorted(at + 1, ends, "right")
         following += len(keep)
-    return first, (np.concatenate(rules) if rules else np.empty((0, 2), np.int64)), symbols, last
+    return first, (np.concatenate(rules) if rules else np.empty((0, 2), np.int64)), symbols, ends
 
 
 def expansion_lengths(first: int, rules: np.ndarray) -> np.ndarray:
@@ -99,15 +102,20 @@ def expansion_lengths(first: int, rules: np.ndarray) -> np.ndarray:
 
 def expand(first: int, rules: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     """The token ids that ``symbols`` stand for."""
-    symbols = symbols.astype(np.int64)
-    while len(rules) and (inner := symbols >= first).any():
-        place = np.arange(len(symbols)) + np.concatenate(([0], np.cumsum(inner)[:-1]))
-        out = np.empty(len(symbols) + int(inner.sum()), np.int64)
-        out[place[~inner]] = symbols[~inner]
-        pair = rules[symbols[inner] - first]
-        out[place[inner]], out[place[inner] + 1] = pair[:, 0], pair[:, 1]
-        symbols = out
-    return symbols
+    if not len(rules):
+        return symbols.astype(np.int64)
+    # What every symbol stands for, one after another; a rule names earlier symbols only.
+    plain = np.arange(first, dtype="<u4").tobytes()
+    texts = [plain[i:i + 4] for i in range(0, len(plain), 4)]
+    for a, b in rules.tolist():
+        texts.append(texts[a] + texts[b])
+    sizes = np.array([len(t) // 4 for t in texts])
+    begins = np.cumsum(sizes) - sizes
+    own = sizes[symbols]
+    ends = np.cumsum(own)
+    at = np.repeat(begins[symbols] - ends + own, own)
+    at += np.arange(len(at))
+    return np.frombuffer(b"".join(texts), "<u4")[at]
 
 
 def read_tokens(row: dict, document: int, start: int, count: int) -> np.ndarray:
@@ -130,11 +138,9 @@ def _shards(tokenizer_file: str, end_id: int):
 
     def shard(number: int, doc_ids: list, texts: list[bytes]) -> pa.RecordBatch:
         ids = np.frombuffer(b"".join(texts), "<u4")
-        last = np.zeros(len(ids), bool)
-        last[np.cumsum([len(t) // 4 for t in texts]) - 1] = True
-        first, rules, symbols, last = compress(ids, last)
+        first, rules, symbols, ends = compress(ids, np.cumsum([len(t) // 4 for t in texts]) - 1)
         kind = "<u2" if first + len(rules) <= 1 << 16 else "<u4"
-        sizes = np.diff(np.flatnonzero(last), prepend=-1)
+        sizes = np.diff(ends, prepend=-1)
         return pa.RecordBatch.from_arrays(
             [pa.array([number], pa.int64()), pa.array([int(kind[-1])], pa.int32()), pa.array([first], pa.int64()),
              pa.array([rules.astype(kind).tobytes()], pa.binary()),
