@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -400,3 +400,13 @@ def score_networks(rows: DataFrame, models: list[tuple[NetworkSpec, list]], dim:
                 yield pd.DataFrame({id_col: pdf[id_col].to_numpy()[keep], "model": j, "probabilities": list(probs)})
 
     return rows.select(*cols).mapInPandas(run, schema)
+
+
+def save_networks(spark: SparkSession, pairs: list[tuple[NetworkSpec, list]], path: str) -> None:
+    """Fitted network settings and parameters, one row per network, as Parquet."""
+    rows = [(s.extra.get("member", s.name), bytearray(pickle.dumps((s, p)))) for s, p in pairs]
+    spark.createDataFrame(rows, "member string, network binary").write.mode("overwrite").parquet(path)
+
+
+def load_networks(spark: SparkSession, path: str) -> dict[str, tuple[NetworkSpec, list]]:
+    return {r.member: pickle.loads(bytes(r.network)) for r in spark.read.parquet(path).collect()}

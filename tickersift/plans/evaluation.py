@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tickersift.operators import metrics as mt
 from tickersift.operators import votes as vt
 from tickersift.plans.profiles import class_share
-from tickersift.session import shared_dir
+from tickersift.session import scratch_path
 from tickersift.sources.posts import current_posts, labelled_corpus, valid_label
 from tickersift.sources.tables import read_table
 
@@ -131,7 +131,7 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
 
 def export_ensemble_predictions(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the ensemble's labels of the unlabelled posts as CSV and return the file's rows."""
-    path = out_path or f"{shared_dir(spark)}/ensemble_predictions"
+    path = out_path or scratch_path(spark, "ensemble-predictions")
     write_predictions(ensemble_labels(spark, data_dir), path)
     return read_predictions(spark, path)
 
@@ -176,7 +176,7 @@ def read_metric_records(spark: SparkSession, path: str) -> DataFrame:
 
 def write_fold_metrics(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write per-class reports of every member and fold, and return the records read back."""
-    path = out_path or f"{shared_dir(spark)}/fold_metrics"
+    path = out_path or scratch_path(spark, "fold-metrics")
     write_metric_records(fold_reports(spark, data_dir), path)
     return read_metric_records(spark, path).select("member", "fold", *REPORT_COLUMNS)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickersift.session import cut_lineage, scratch_path, shared_dir
+from tickersift.session import cut_lineage, scratch_path
 from tickersift.sources.posts import current_rows, valid_label
 from tickersift.sources.store import SnapshotStore
 from tickersift.sources.tables import POSTS_SCHEMA, UNLABELLED_SCHEMA, read_table
@@ -51,7 +51,7 @@ def write_validated(staged: DataFrame, columns: list[str], rules: dict[str, Colu
 def ingest_posts(spark: SparkSession, data_dir: str, table: str, out_dir: str | None = None) -> DataFrame:
     """Validate one raw feed (``market_posts`` or ``unlabelled_posts``) and return the clean table as written."""
     labelled = table == "market_posts"
-    out_dir = (out_dir or f"{shared_dir(spark)}/ingest/{table}").rstrip("/")
+    out_dir = (out_dir or scratch_path(spark, f"ingest-{table}")).rstrip("/")
     raw = read_table(spark, data_dir, table)
     reason = labelled_reason() if labelled else unlabelled_reason()
     staged = current_rows(raw).withColumn("reason", reason)

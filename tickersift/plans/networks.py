@@ -16,7 +16,7 @@ from tickersift.operators.splits import stratified_fold_assignment
 from tickersift.plans.embeddings import clean_vectors, cleaned_corpus
 from tickersift.plans.features import fitted_default
 from tickersift.plans.similarity import transform_docs
-from tickersift.session import cut_lineage
+from tickersift.session import cut_lineage, scratch_path
 from tickersift.sources.posts import labelled_corpus, scoring_posts
 from tickersift.sources.word_resources import read_word_resources
 
@@ -84,9 +84,9 @@ def grid_settings():
 
 
 def perceptron_grid_search(spark: SparkSession, data_dir: str, folds: int = 5, max_epochs: int = 40,
-                           seed: int = 42) -> DataFrame:
+                           seed: int = 42, out_path: str | None = None) -> DataFrame:
     """Cross-validated accuracy of 32 perceptron settings; every setting and fold trains in the same
-    data-parallel passes, and the best setting is refitted on all rows."""
+    data-parallel passes, and the best setting is refitted on all rows and saved at ``out_path``."""
     vectors, dim = clean_vectors(spark, data_dir)
     corpus = cleaned_corpus(spark, data_dir)
     feats = vx.mean_vectors(corpus, "post_id", "tokens", vectors, dim)
@@ -115,5 +115,6 @@ def perceptron_grid_search(spark: SparkSession, data_dir: str, folds: int = 5, m
     for name, h, a, l2, lr in grid_settings():
         if name == best:
             refit = nw.NetworkSpec(name, dim, h, activation=a, l2=l2, learning_rate=lr, batch_size=200, seed=seed)
-            nw.fit_networks(rows.drop("fold"), [refit], dim, max_epochs=max_epochs, patience=10)
+            fitted, _ = nw.fit_networks(rows.drop("fold"), [refit], dim, max_epochs=max_epochs, patience=10)
+            nw.save_networks(spark, [(refit, fitted[0])], out_path or scratch_path(spark, "best-perceptron"))
     return ranked.select("setting", "mean_accuracy", "std_accuracy", "rank")
