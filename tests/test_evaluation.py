@@ -128,3 +128,17 @@ def test_written_files_read_back(spark, small_dir, tmp_path):
     assert sorted(back.collect()) == sorted(written.select(*back.columns).collect())
     ev.write_metric_records(written.filter(F.col("fold") == 1), path)
     assert ev.read_metric_records(spark, path).count() == written.count()
+
+
+def test_runs_on_different_tables_keep_apart(spark, small_dir, tiny_dir):
+    first = ev.write_fold_metrics(spark, small_dir)
+    rows = first.count()
+    ev.write_fold_metrics(spark, tiny_dir)
+    assert first.count() == rows
+
+
+def test_member_without_rows_has_all_cells(spark):
+    rows = spark.createDataFrame([("a", 0, 1)], "member string, actual int, predicted int")
+    members = spark.createDataFrame([("a",), ("b",)], "member string")
+    cells = mt.confusion_cells(rows, ["member"], groups=members).collect()
+    assert len(cells) == 18 and sum(c.posts for c in cells if c.member == "b") == 0

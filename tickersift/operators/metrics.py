@@ -19,12 +19,15 @@ def _ratio(a: Column, b: Column) -> Column:
 
 
 def confusion_cells(rows: DataFrame, keys=(), actual: str = "actual", predicted: str = "predicted",
-                    num_classes: int = NUM_CLASSES) -> DataFrame:
-    """Counts per (keys, actual, predicted), every cell of the K x K grid included (zero cells as 0)."""
+                    num_classes: int = NUM_CLASSES, groups: DataFrame | None = None) -> DataFrame:
+    """Counts per (keys, actual, predicted), every cell of the K x K grid included (zero cells as 0).
+
+    ``groups`` names groups that get their cells even if ``rows`` has nothing of them."""
     keys = list(keys)
     counts = rows.groupBy(*keys, F.col(actual).alias("actual"), F.col(predicted).alias("predicted")).agg(
         F.count(F.lit(1)).alias("posts"))
-    groups = counts.select(*keys).distinct() if keys else rows.sparkSession.range(1).select()
+    if groups is None:
+        groups = counts.select(*keys).distinct() if keys else rows.sparkSession.range(1).select()
     codes = F.sequence(F.lit(0), F.lit(num_classes - 1))
     grid = (groups.select(*keys, F.explode(codes).alias("actual"))
             .select(*keys, "actual", F.explode(codes).alias("predicted")))

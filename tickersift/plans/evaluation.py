@@ -63,11 +63,13 @@ def _member_cells(spark: SparkSession, data_dir: str, keys=("member",)) -> DataF
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _member_cells(spark, data_dir)
+    """All cells of every member, also of one whose posts have no valid label."""
+    members = out_of_fold_rows(spark, data_dir).select("member").distinct()
+    return mt.confusion_cells(rows_with_actual(spark, data_dir), ["member"], groups=members)
 
 
 def normalised_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mt.normalised_cells(_member_cells(spark, data_dir), ["member"])
+    return mt.normalised_cells(confusion_matrix(spark, data_dir), ["member"])
 
 
 def _member_report(spark: SparkSession, data_dir: str, keys=("member",)) -> DataFrame:
