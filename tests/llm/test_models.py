@@ -8,8 +8,9 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import sentence
+from tickersift.llm import language_model
 from tickersift.llm.language_id import LanguageModel
-from tickersift.llm.language_model import score_texts
+from tickersift.llm.language_model import filter_shape, score_texts
 from tickersift.llm.quality import quality_verdicts
 from tickersift.llm.secrets import REPLACEMENT, remove_secrets, scan_secrets
 from tickersift.llm.toxicity import learn_toxicity, score_toxicity
@@ -34,6 +35,19 @@ def test_base_scores_are_exact(documents, texts, nothing):
     assert all(r.n_known == 0 and r.train_tokens == 0 for r in unlearned)
 
 
+def test_count_filter_grows_with_the_texts(documents, monkeypatch):
+    for tokens in (0, 10**6, 10**9, 10**11):
+        slices, slice_bits = filter_shape(tokens)
+        assert slices * slice_bits >= 8 * tokens and slice_bits <= language_model.SLICE_BITS
+    table = documents.filter("doc_id < 100").withColumn("held_out", F.col("doc_id") % 5 == 0)
+    want = {r.doc_id: r.score for r in score_texts(table).collect()}
+    monkeypatch.setattr(language_model, "SLICE_BITS", 1 << 10)
+    monkeypatch.setattr(language_model, "CHUNK", 7)
+    assert filter_shape(1000)[0] == 1024
+    got = {r.doc_id: r.score for r in score_texts(table).collect()}
+    assert got.keys() == want.keys() and all(math.isclose(got[d], want[d], rel_tol=0.02) for d in want)
+
+
 def test_languages(spark, documents, nothing):
     rng = random.Random(8)
     kinds = {"a": "ka lo mi ren tu", "b": "sch ung heit ein", "c": "ção ñe oui éa"}

@@ -2,10 +2,11 @@
 
 The filter holds, for an n-gram seen c times, the items (n-gram, 1), (n-gram, 2), ... up to the logarithm of c. A
 reader asks for level after level until one is missing; the last one found gives back the count, to within half a
-step. So one bit array, small enough to be sent to every worker, replaces a table of all n-grams.
+step. So a bit array replaces a table of all n-grams.
 
-Each task builds a slice of the array from the exact counts of the n-grams that fall into it; only finished
-slices reach the driver.
+The array grows with the texts and is never in one place. Each chunk of texts sends its distinct n-grams, with their
+counts, to the slices they fall into. One task at a time builds a slice from all that arrived for it, and sends back
+the level of each n-gram.
 """
 
 from __future__ import annotations
@@ -26,9 +27,11 @@ from tickersift.session import cut_lineage
 STEP = 1.5
 #: Bits set for each item.
 PROBES = 4
+#: The array has at least so many slices, and more when a slice would have more than ``SLICE_BITS``.
 SLICES = 256
-#: The array never takes more than 64 MB; beyond about 60 million n-grams, false finds become more frequent.
-MAX_BITS = 1 << 29
+SLICE_BITS = 1 << 24
+#: Texts that are scored together.
+CHUNK = 2000
 #: Words sent to every worker with their exact counts; all other words are looked up by a join.
 COMMON_WORDS = 300_000
 #: Weight of the bigram estimate against the unigram estimate.
@@ -54,16 +57,11 @@ def bigrams(tokens: np.ndarray) -> np.ndarray:
     return mix(np.concatenate([_END, tokens[:-1]]) * MULTIPLIERS[1] + tokens * MULTIPLIERS[2])
 
 
-def _counted(kinds: tuple) -> callable:
-    """Count the token hashes (and bigrams) of each batch before they are shuffled."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, 4000):
-            tokens = [text_tokens(t) for t in batch.column("text").to_pylist()]
-            if tokens:
-                grams = np.concatenate([kind(t) for kind in kinds for t in tokens])
-                found, counts = np.unique(grams, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["gram", "n"])
-    return run
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the token hashes of each batch before they are shuffled."""
+    for batch in in_slices(batches, 4000):
+        found, counts = np.unique(np.concatenate([text_tokens(t) for t in batch.column("text").to_pylist()]), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["gram", "n"])
 
 
 def _unigram_keys(tokens: np.ndarray) -> np.ndarray:
@@ -79,99 +77,152 @@ def _places(grams: np.ndarray, level: int | np.ndarray, slice_bits: int) -> Iter
         x = x + other
 
 
-def _slices(slice_bits: int):
+def slice_of(grams: np.ndarray, counts: np.ndarray, slice_bits: int) -> np.ndarray:
+    """The bits that stand for distinct n-grams seen ``counts`` times (1 or more)."""
+    array = np.zeros(slice_bits // 8, np.uint8)
+    levels = 1 + np.floor(np.log(counts) / np.log(STEP) + 1e-9).astype(np.int64)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        grams, levels = grams[levels >= level], levels[levels >= level]
+        for at in _places(grams, level, slice_bits):
+            np.bitwise_or.at(array, at >> 3, (1 << (at & 7)).astype(np.uint8))
+    return array
+
+
+def stored_levels(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """The highest level of each of ``grams`` that a slice holds; 0 for nearly all that were never seen."""
+    level = np.zeros(len(grams), np.uint8)
+    active = np.arange(len(grams))
+    while len(active):
+        g = grams[active]
+        found = np.ones(len(g), bool)
+        for at in _places(g, int(level[active[0]]) + 1, len(bits) * 8):
+            found &= (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+        active = active[found]
+        level[active] += 1
+    return level
+
+
+def level_counts(level: np.ndarray) -> np.ndarray:
+    """About how often an n-gram of each level was seen: exact up to 3."""
+    low, high = np.ceil(STEP ** (level - 1.0) - 1e-9), np.ceil(STEP ** level.astype(float) - 1e-9) - 1
+    return np.where(level > 0, (low + np.maximum(low, high)) / 2, 0.0)
+
+
+def filter_shape(tokens: int) -> tuple[int, int]:
+    """Number of slices and bits in each, both powers of two, for at least 8 bits for each of ``tokens``."""
+    size = 1 << max(20, (8 * tokens).bit_length())
+    slices = max(SLICES, size // SLICE_BITS)
+    return slices, size // slices
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each chunk of texts: their ids, their sizes, the distinct tokens and where each of them stands."""
+    for batch in in_slices(batches, CHUNK):
+        texts = [text_tokens(t) for t in batch.column("text").to_pylist()]
+        words, index = np.unique(np.concatenate(texts), return_inverse=True)
+        whole = pa.array([0, len(texts)], pa.int32())
+        yield pa.RecordBatch.from_arrays(
+            [*(pa.ListArray.from_arrays(whole, batch.column(c)) for c in ("doc_id", "held_out")),
+             pa.ListArray.from_arrays(whole, pa.array([len(t) for t in texts], pa.int64())),
+             pa.array([words.tobytes()]), pa.array([index.astype(np.min_scalar_type(len(words))).tobytes()])],
+            names=["doc_id", "held_out", "sizes", "words", "index"])
+
+
+def _chunk_tokens(words: bytes, index: bytes, count: int) -> np.ndarray:
+    return np.frombuffer(words, np.uint64)[np.frombuffer(index, f"u{len(index) // count}")]
+
+
+def _grams(slices: int):
+    """The distinct n-grams of each chunk, in order, by the slice they fall into, with their counts in training texts."""
+    shift = np.uint64(65 - slices.bit_length())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                chunk, held, sizes, words, index = (batch.column(c)[row].as_py() for c in ("chunk", "held_out", "sizes", "words", "index"))
+                tokens = _chunk_tokens(words, index, sum(sizes))
+                learn = np.repeat([h is False for h in held], sizes)
+                grams, back = np.unique(np.concatenate([_unigram_keys(tokens), bigrams(tokens)]), return_inverse=True)
+                counts = np.bincount(back, np.concatenate([learn, learn]), len(grams)).astype(np.int64)
+                number, first = np.unique(grams >> shift, return_index=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(number.astype(np.int32)), pa.array(np.full(len(number), chunk)),
+                     pa.array([g.tobytes() for g in np.split(grams, first[1:])], pa.binary()),
+                     pa.array([n.astype(np.min_scalar_type(n.max())).tobytes() for n in np.split(counts, first[1:])], pa.binary())],
+                    names=["slice", "chunk", "grams", "counts"])
+    return run
+
+
+def _levels(slice_bits: int):
+    """Build each slice from the counts of all chunks, then look up the n-grams of each chunk in it."""
+    def answer(number: int, rows: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
+        parts = [np.frombuffer(g, np.uint64) for _, g, _ in rows]
+        counts = np.concatenate([np.frombuffer(n, f"u{len(n) // len(g)}") for g, (_, _, n) in zip(parts, rows)])
+        distinct, back = np.unique(np.concatenate(parts), return_inverse=True)
+        total = np.bincount(back, counts, len(distinct))
+        level = stored_levels(slice_of(distinct[total > 0], total[total > 0], slice_bits), distinct)[back]
+        found = np.split(level, np.cumsum([len(g) for g in parts])[:-1])
+        return pa.RecordBatch.from_arrays([pa.array([c for c, _, _ in rows], pa.int64()), pa.array([number] * len(rows), pa.int32()),
+                                           pa.array([v.tobytes() for v in found], pa.binary())], names=["chunk", "slice", "levels"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits: dict[int, np.ndarray] = {}
+        held, rows = -1, []
         for batch in batches:
-            part = batch.column("slice").to_numpy()
-            grams = batch.column("gram").to_numpy().view(np.uint64)
-            levels = 1 + np.floor(np.log(batch.column("n").to_numpy()) / np.log(STEP) + 1e-9).astype(np.int64)
-            for number in np.unique(part).tolist():
-                own = part == number
-                g, most = grams[own], levels[own]
-                array = bits.setdefault(number, np.zeros(slice_bits // 8, np.uint8))
-                for level in range(1, int(most.max()) + 1):
-                    g, most = g[most >= level], most[most >= level]
-                    for at in _places(g, level, slice_bits):
-                        np.bitwise_or.at(array, at >> 3, (1 << (at & 7)).astype(np.uint8))
-        yield pa.RecordBatch.from_arrays([pa.array(list(bits), pa.int32()), pa.array([b.tobytes() for b in bits.values()], pa.binary())],
-                                         names=["slice", "bits"])
+            for number, *row in zip(*(batch.column(c).to_pylist() for c in ("slice", "chunk", "grams", "counts"))):
+                if number != held and rows:
+                    yield answer(held, rows)
+                    rows = []
+                held = number
+                rows.append(row)
+        if rows:
+            yield answer(held, rows)
     return run
 
 
-class CountFilter:
-    """The bit array and how to ask it for counts."""
-
-    def __init__(self, bits: np.ndarray):
-        self.bits, self.slice_bits = bits, len(bits) * 8 // SLICES
-
-    def counts(self, grams: np.ndarray) -> np.ndarray:
-        """About how often each n-gram was seen: exact up to 3, and 0 for nearly all that never were."""
-        distinct, back = np.unique(grams, return_inverse=True)
-        level = np.zeros(len(distinct), np.int64)
-        active = np.arange(len(distinct))
-        while len(active):
-            g = distinct[active]
-            base = (g >> np.uint64(56)).astype(np.int64) * self.slice_bits
-            found = np.ones(len(g), bool)
-            for at in _places(g, int(level[active[0]]) + 1, self.slice_bits):
-                at = at + base
-                found &= (self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
-            active = active[found]
-            level[active] += 1
-        low, high = np.ceil(STEP ** (level - 1.0) - 1e-9), np.ceil(STEP ** level.astype(float) - 1e-9) - 1
-        return np.where(level > 0, (low + np.maximum(low, high)) / 2, 0.0)[back]
-
-
-def build_filter(docs: DataFrame, tokens: int, max_bits: int = MAX_BITS) -> CountFilter:
-    """Count all words and bigrams of ``docs`` (text) into a filter with about 8 bits for each of their ``tokens``."""
-    size = min(max_bits, 1 << max(20, (8 * tokens).bit_length()))
-    grams = (docs.select("text").mapInArrow(_counted((bigrams, _unigram_keys)), "gram long, n long")
-             .withColumn("slice", F.shiftrightunsigned("gram", 56).cast("int")).repartition("slice")
-             .groupBy("slice", "gram").agg(F.sum("n").alias("n")))
-    bits = np.zeros(size // 8, np.uint8)
-    width = len(bits) // SLICES
-    for row in grams.mapInArrow(_slices(size // SLICES), "slice int, bits binary").toLocalIterator():
-        bits[row["slice"] * width:(row["slice"] + 1) * width] = np.frombuffer(row["bits"], np.uint8)
-    return CountFilter(bits)
-
-
-def _score(shared, words: np.ndarray, counts: np.ndarray, total: int, distinct: int, once: int):
-    """Score texts; also sum up the add-one estimate of common words and list the others."""
+def with_levels(chunks: DataFrame, slices: int, slice_bits: int) -> DataFrame:
+    """``chunks`` with the levels of their distinct n-grams, slice by slice."""
+    answers = (chunks.mapInArrow(_grams(slices), "slice int, chunk long, grams binary, counts binary")
+               .repartition("slice").sortWithinPartitions("slice")
+               .mapInArrow(_levels(slice_bits), "chunk long, slice int, levels binary"))
+    levels = answers.groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("slice", "levels"))).alias("found"))
+    return chunks.join(levels.select("chunk", F.col("found.levels").alias("levels")), "chunk")
+
+
+def _score(words: np.ndarray, counts: np.ndarray, total: int, distinct: int, once: int):
+    """Score the texts of each chunk; also sum up the add-one estimate of common words and list the others."""
     unseen = max(once, 1) / (total + 1)
     add_one = np.log10((counts + 1) / (total + distinct + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = CountFilter(shared.value)
-        for batch in in_slices(batches, 1000):
-            texts = [text_tokens(t) for t in batch.column("text").to_pylist()]
-            if not texts:
-                continue
-            sizes = np.array([len(t) for t in texts])
-            tokens = np.concatenate(texts)
-            alone = model.counts(_unigram_keys(tokens))
-            pairs = model.counts(np.concatenate([bigrams(t) for t in texts]))
-            starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
-            context = np.concatenate(([0.0], alone[:-1]))
-            context[starts] = model.counts(_unigram_keys(_END))[0]
-            single = np.where(alone > 0, (1 - unseen) * alone / max(total, 1), unseen)
-            both = np.where(context > 0, np.minimum(1.0, pairs / np.maximum(context, 1)), 0.0)
-            score = np.log10(np.where(context > 0, BIGRAM_WEIGHT * both + (1 - BIGRAM_WEIGHT) * single, single))
-            at = np.minimum(np.searchsorted(words, tokens), max(0, len(words) - 1))
-            common = words[at] == tokens if len(words) else np.zeros(len(tokens), bool)
-            known = np.where(common, add_one[at], 0.0) if len(words) else np.zeros(len(tokens))
-            rare = tokens[~common].view(np.int64)
-            ends = np.cumsum(np.add.reduceat(~common, starts))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("held_out"), pa.array(sizes, pa.int64()),
-                 pa.array(np.add.reduceat(common.astype(np.int64), starts)), pa.array(np.add.reduceat(known, starts)),
-                 pa.array(np.add.reduceat(score, starts)),
-                 pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), pa.array(rare))],
-                names=["doc_id", "held_out", "n_tokens", "common", "common_score", "score", "rare"])
+        for batch in batches:
+            for row in range(batch.num_rows):
+                chunk = {c: batch.column(c)[row] for c in batch.schema.names}
+                sizes = chunk["sizes"].values.to_numpy()
+                tokens = _chunk_tokens(chunk["words"].as_py(), chunk["index"].as_py(), int(sizes.sum()))
+                keys, pair_keys = _unigram_keys(tokens), bigrams(tokens)  # an end stands before each text's first word
+                grams = np.unique(np.concatenate([keys, pair_keys]))
+                seen = level_counts(np.frombuffer(b"".join(chunk["levels"].as_py()), np.uint8))
+                alone, pairs = seen[np.searchsorted(grams, keys)], seen[np.searchsorted(grams, pair_keys)]
+                starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
+                context = np.concatenate((alone[-1:], alone[:-1]))
+                single = np.where(alone > 0, (1 - unseen) * alone / max(total, 1), unseen)
+                both = np.where(context > 0, np.minimum(1.0, pairs / np.maximum(context, 1)), 0.0)
+                score = np.log10(np.where(context > 0, BIGRAM_WEIGHT * both + (1 - BIGRAM_WEIGHT) * single, single))
+                at = np.minimum(np.searchsorted(words, tokens), max(0, len(words) - 1))
+                common = words[at] == tokens if len(words) else np.zeros(len(tokens), bool)
+                known = np.where(common, add_one[at], 0.0) if len(words) else np.zeros(len(tokens))
+                rare = tokens[~common].view(np.int64)
+                ends = np.cumsum(np.add.reduceat(~common, starts))
+                yield pa.RecordBatch.from_arrays(
+                    [chunk["doc_id"].values, chunk["held_out"].values, pa.array(sizes, pa.int64()),
+                     pa.array(np.add.reduceat(common.astype(np.int64), starts)), pa.array(np.add.reduceat(known, starts)),
+                     pa.array(np.add.reduceat(score, starts)),
+                     pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), pa.array(rare))],
+                    names=["doc_id", "held_out", "n_tokens", "common", "common_score", "score", "rare"])
     return run
 
 
-def score_texts(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def score_texts(docs: DataFrame) -> DataFrame:
     """Learn from the rows of ``docs`` (doc_id, text, held_out) that are not held out, and score all rows.
 
     Returns doc_id, held_out, n_tokens (words and one end), n_known (tokens seen in training), train_tokens,
@@ -181,10 +232,9 @@ def score_texts(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     A null text has only its end. With nothing to learn from, all tokens are unknown. Rows with null or repeated ids
     are scored each on their own. An empty table gives an empty result. Other columns are ignored.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "held_out")
     training = docs.filter(~F.col("held_out"))
-    vocabulary = cut_lineage(training.select("text").mapInArrow(_counted((lambda t: t,)), "gram long, n long")
+    vocabulary = cut_lineage(training.select("text").mapInArrow(_counted, "gram long, n long")
                              .groupBy("gram").agg(F.sum("n").alias("n")))
     sizes = {r["n"]: r["count"] for r in vocabulary.groupBy("n").count().collect()}  # as many rows as different counts
     total, distinct = sum(n * c for n, c in sizes.items()), sum(sizes.values())
@@ -197,9 +247,11 @@ def score_texts(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     common = vocabulary.filter(F.col("n") >= least).toPandas()
     words = common["gram"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
-    shared = spark.sparkContext.broadcast(build_filter(training, total, max_bits).bits)
-    scored = cut_lineage(docs.mapInArrow(
-        _score(shared, words[order], common["n"].to_numpy(np.int64)[order], total, distinct, sizes.get(1, 0)),
+    chunks = cut_lineage(docs.mapInArrow(_chunks, "doc_id array<long>, held_out array<boolean>, sizes array<long>, words binary, index binary")
+                         .withColumn("chunk", F.monotonically_increasing_id()))
+    tokens = chunks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
+    scored = cut_lineage(with_levels(chunks, *filter_shape(tokens)).mapInArrow(
+        _score(words[order], common["n"].to_numpy(np.int64)[order], total, distinct, sizes.get(1, 0)),
         "doc_id long, held_out boolean, n_tokens long, common long, common_score double, score double, rare array<long>")
         .withColumn("row", F.monotonically_increasing_id()))
     rare = (scored.select("row", F.explode("rare").alias("gram"))
