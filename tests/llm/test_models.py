@@ -112,3 +112,19 @@ def test_secrets(spark, documents, nothing):
     assert cleaned == {i: t.replace(keys[i], REPLACEMENT) if i in keys else t for i, t in texts.items()}
     assert remove_secrets(documents, scan_secrets(documents)).count() == documents.count()
     assert scan_secrets(nothing).collect() == []
+
+
+def test_assigned_passwords(spark):
+    rng = random.Random(9)
+    # All passwords are made up for the test.
+    secret = ["password = hunter2x", "Passwort: 'Ab!c$9.e@f'", 'db_password="t0p,Secret"', "pwd:k9$Lm!2q", "password = 83620175",
+              "my_long_secret_token_name = q7!vB2.x"]
+    values = ["hunter2x", "Ab!c$9.e@f", "t0p,Secret", "k9$Lm!2q", "83620175", "q7!vB2.x"]
+    harmless = ["author: Smith2000", "key: value", "keyword = banana", "note: hunter2x", "token: string"]
+    texts = [f"{sentence(rng, 8)} {s} {sentence(rng, 8)}" for s in secret + harmless]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = scan_secrets(table).cache()
+    cleaned = {r.doc_id: r.text for r in remove_secrets(table, found).collect()}
+    want = [t.replace(v, REPLACEMENT) for t, v in zip(texts, values)] + texts[len(secret):]
+    assert [cleaned[i] for i in range(len(texts))] == want
+    assert all(texts[r.doc_id][r.start:r.start + r["size"]] == values[r.doc_id] for r in found.collect() if r.is_secret)

@@ -1,6 +1,6 @@
 """Keys, tokens and passwords in texts, told from harmless look-alikes by a random forest.
 
-Every long run of key characters is a candidate. What surrounds it and how it is built become numbers; a random
+Every long run of key characters is a candidate, and so is every value assigned to a word such as "password". What surrounds it and how it is built become numbers; a random
 forest trained on labelled findings decides which candidates are secrets. All of it is DataFrame expressions and
 MLlib, so texts never leave the JVM.
 """
@@ -17,12 +17,19 @@ from pyspark.sql.window import Window
 from tickersift.llm.tables import read_documents
 from tickersift.session import cut_lineage
 
-#: A candidate: 16 or more key characters, not within a longer run of them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
+#: Words that announce a secret, with what their names may end in.
+_ANNOUNCING = r"(?:api|key(?!word|board|note)|token|secret|passw|passphrase|pwd|credential|bearer|auth(?!or))[a-z_-]{0,30}[\"']?\s{0,3}"
+#: A value of 4 or more characters without blanks, up to its closing quote or the punctuation that ends it.
+_VALUE = r"""(?:(?<=")[^"\s]{4,}+|(?<=')[^'\s]{4,}+|(?<!["'])[^\s"'=:]\S{2,}[^\s"'.,;:)\]}])"""
+#: A candidate: a value assigned to an announcing word, or 16 or more key characters, not within a longer run of them.
+CANDIDATE = (rf"""(?<=[=:\s"'])(?<=[=:]\s{{0,3}}["']?)(?<=(?i:{_ANNOUNCING})[=:]\s{{0,3}}["']?){_VALUE}"""
+             r"|(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+")
 #: Characters of the text kept on either side of a candidate.
 AROUND = 48
-#: Words that announce a secret, right before it.
-ANNOUNCED = r"(?i)(api|key|token|secret|passw|passphrase|pwd|credential|bearer|auth)[a-z_-]*[\"']?\s{0,3}[=:]?\s{0,3}[\"']?$"
+#: An announcing word right before a candidate; one that assigns it; and one that assigns a password.
+ANNOUNCED = rf"(?i){_ANNOUNCING}[=:]?\s{{0,3}}[\"']?$"
+ASSIGNED = rf"(?i){_ANNOUNCING}[=:]\s{{0,3}}[\"']?$"
+PASSWORD = r"(?i)(passw|passphrase|pwd)[a-z_-]*[\"']?\s{0,3}[=:]\s{0,3}[\"']?$"
 #: Published formats of issued keys.
 ISSUED = r"^((AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{20,}|AIza[A-Za-z0-9_-]{35})$"
 REPLACEMENT = "[secret removed]"
@@ -43,7 +50,7 @@ def candidates(docs: DataFrame) -> DataFrame:
                       F.split("text", CANDIDATE, -1).alias("between")))
     found = pieces.select("doc_id", "text_hash", "row", F.posexplode(F.transform("tokens", lambda t, i: F.struct(
         t.alias("token"), F.length(F.get("between", i)).alias("gap"),
-        F.right(F.get("between", i), F.lit(AROUND)).alias("before"),
+        F.right(F.concat(F.when(i > 0, F.get("tokens", i - 1)).otherwise(""), F.get("between", i)), F.lit(AROUND)).alias("before"),
         F.left(F.get("between", i + 1), F.lit(AROUND)).alias("after")))).alias("place", "c"))
     found = found.select("doc_id", "text_hash", "row", "place", "c.*")
     # The row's window holds the candidates of one text, without the text.
@@ -70,17 +77,21 @@ def features(dictionary: list[str]) -> dict[str, Column]:
         "path": (F.regexp_count(token, F.lit("/")) + F.col("before").rlike(r"[/\\.@]$").cast("int")
                  + F.col("after").rlike(r"^[/\\@]|^\.[A-Za-z]").cast("int")).cast("double"),
         "announced": F.col("before").rlike(ANNOUNCED).cast("double"),
+        "password": F.col("before").rlike(PASSWORD).cast("double"),
         "quoted": (F.col("before").rlike("[\"'`]$") & F.col("after").rlike("^[\"'`]")).cast("double"),
     }
 
 
 def label_by_format(found: DataFrame) -> DataFrame:
-    """Label findings that need no judgement: ``secret`` is 1 for issued formats and for announced, assigned random
-    strings; 0 for unannounced tokens that are all letters or all digits; and null for everything else."""
-    random = F.col("token").rlike("[0-9]") & F.col("token").rlike("[A-Za-z]")
-    assigned = F.col("before").rlike(ANNOUNCED) & F.col("before").rlike(r"[=:]\s{0,3}[\"']?$")
-    return found.withColumn("secret", F.when(F.col("token").rlike(ISSUED) | (assigned & random), 1)
-                            .when(~random & ~F.col("before").rlike(ANNOUNCED), 0))
+    """Label findings that need no judgement: ``secret`` is 1 for issued formats, for assigned random strings and for
+    passwords with a digit or sign; 0 for unannounced tokens that are all letters or all digits and for plain words
+    assigned to anything but a password; and null for everything else."""
+    token, before = F.col("token"), F.col("before")
+    mixed = token.rlike("[0-9!$@#%^&*]")
+    random = mixed & token.rlike("[A-Za-z]")
+    sure = token.rlike(ISSUED) | (before.rlike(ASSIGNED) & random) | (before.rlike(PASSWORD) & mixed)
+    plain = token.rlike("^[A-Z]?[a-z]{1,14}$") & ~before.rlike(PASSWORD)
+    return found.withColumn("secret", F.when(sure, 1).when((~random & ~before.rlike(ANNOUNCED)) | plain, 0))
 
 
 def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, fit_rows: int = 20_000) -> DataFrame:
