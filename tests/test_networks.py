@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 from tickersift.operators import networks as nw
+from tickersift.operators.features import VocabularySettings
+from tickersift.plans import networks as plans
 
 
 @pytest.mark.parametrize("kind,act,loss", [("dense", "relu", "focal"), ("dense", "tanh", "ce"),
@@ -56,3 +58,17 @@ def test_training_lowers_loss_on_several_partitions(spark):
     probs = nw.predict_proba(spec, params[0], x)
     assert np.allclose(probs.sum(axis=1), 1.0)
     assert (probs.argmax(axis=1) == y).mean() > 0.7
+
+
+def test_gated_network_reads_the_whole_vocabulary(monkeypatch):
+    asked = []
+
+    def fitted(spark, data_dir, settings):
+        asked.append(settings)
+        raise LookupError
+
+    monkeypatch.setattr(plans, "read_word_resources", lambda *_: None)
+    monkeypatch.setattr(plans, "fitted_default", fitted)
+    with pytest.raises(LookupError):
+        plans.gated_network_classifier(None, "")
+    assert asked == [VocabularySettings()]

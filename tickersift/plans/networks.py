@@ -65,7 +65,7 @@ def dense_network_classifier(spark: SparkSession, data_dir: str, max_epochs: int
 
 def gated_network_classifier(spark: SparkSession, data_dir: str, max_epochs: int = 30) -> DataFrame:
     """Two stacked bidirectional gated layers of 256 on one time step, dropout 0.3, focal loss, Adam 1e-3."""
-    train, test, dim = tfidf_rows(spark, data_dir)
+    train, test, dim = tfidf_rows(spark, data_dir, fx.VocabularySettings())
     w = class_weight_table(spark, data_dir)
     spec = nw.NetworkSpec("gated", dim, (256, 256), kind="gated", dropout=0.3, loss="focal", gamma=2.0,
                           class_weights=tuple(w[c]["plain"] for c in sorted(w)), learning_rate=1e-3,
