@@ -96,6 +96,15 @@ def test_toxicity(spark, documents, nothing):
     assert score_toxicity(documents, None).filter("toxic").isEmpty()
 
 
+def test_rare_toxic_texts_teach_their_words(spark):
+    rng = random.Random(10)
+    # A made-up insult marks 10 of 3,000 texts.
+    rows = [(i, sentence(rng, 30) + " grobian" * (i % 300 == 0), int(i % 300 == 0)) for i in range(3000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = score_toxicity(table, learn_toxicity(table, table.select("doc_id", "toxic"), ["toxic"], fit_rows=600)).collect()
+    assert min(r.toxic_score for r in got if r.doc_id % 300 == 0) > max(r.toxic_score for r in got if r.doc_id % 300)
+
+
 def test_secrets(spark, documents, nothing):
     rng = random.Random(7)
     # All credentials are made up for the test.

@@ -24,8 +24,10 @@ from tickersift.llm.tables import read_corpus_table, read_documents
 #: Words are hashed into this many features.
 FEATURES = 1 << 18
 FOLDS = 4
-#: A word teaches nothing below this share of the labelled texts.
-RARE = 0.002
+#: A word teaches nothing in fewer labelled texts than this.
+LEAST_TEXTS = 3
+#: Rows drawn for each answer in each category, if there are so many.
+LEAST_ROWS = 500
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -42,8 +44,8 @@ def word_features(text: str | None) -> np.ndarray:
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = [word_features(t).astype(np.uint32).tobytes() for t in batch.column("text").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("place"), batch.column("targets"), pa.array(words, pa.binary())],
-                                         names=["place", "targets", "words"])
+        yield pa.RecordBatch.from_arrays([batch.column("place"), batch.column("targets"), batch.column("weight"), pa.array(words, pa.binary())],
+                                         names=["place", "targets", "weight", "words"])
 
 
 class ToxicityChain:
@@ -66,10 +68,14 @@ class ToxicityChain:
         return found
 
 
-def fit_chain(categories: Sequence[str], features: list[np.ndarray], targets: np.ndarray) -> ToxicityChain:
-    """Train on ``features`` and ``targets`` (a column of 0 and 1 for each category; -1 is unknown)."""
+def fit_chain(categories: Sequence[str], features: list[np.ndarray], targets: np.ndarray, weight: np.ndarray) -> ToxicityChain:
+    """Train on ``features`` and ``targets`` (a column of 0 and 1 for each category; -1 is unknown).
+
+    ``weight`` is the number of labelled rows that each row stands for. Probabilities are those among all labelled rows,
+    however often an answer was drawn.
+    """
     seen, counts = np.unique(np.concatenate(features), return_counts=True)
-    chain = ToxicityChain(categories, seen[counts >= max(3, RARE * len(features))], [])
+    chain = ToxicityChain(categories, seen[counts >= LEAST_TEXTS], [])
     earlier = np.zeros((len(features), 0))
     fold = np.arange(len(features)) % FOLDS
     for n in range(len(categories)):
@@ -77,7 +83,11 @@ def fit_chain(categories: Sequence[str], features: list[np.ndarray], targets: np
         width = len(chain.words) + n
 
         def fit(keep: np.ndarray) -> LinearModel:
-            return train([rows[i] for i in np.flatnonzero(keep & (targets[:, n] >= 0))], 2, width, alpha=0.2, l1=2.0, l2=0.1)
+            yes, no = (keep & (targets[:, n] == answer) for answer in (1, 0))
+            model = train([rows[i] for i in np.flatnonzero(yes | no)], 2, width, alpha=0.2, l1=2.0, l2=0.1)
+            if yes.any() and no.any():
+                model.weights[1, -1] += np.log(weight[yes].mean() / weight[no].mean())
+            return model
 
         unseen = np.zeros(len(rows))
         if n + 1 < len(categories):
@@ -96,7 +106,7 @@ def _fit(categories: list[str]):
         if sum(map(len, sample)):
             rows = pd.concat(sample).sort_values("place")
             chain = fit_chain(categories, [np.frombuffer(w, np.uint32).astype(np.int64) for w in rows["words"]],
-                              np.array(rows["targets"].tolist()))
+                              np.array(rows["targets"].tolist()), rows["weight"].to_numpy())
             yield pd.DataFrame({"words": [chain.words.astype(np.int64).tobytes()],
                                 "weights": [[m.weights.tobytes() for m in chain.models]]})
     return run
@@ -105,17 +115,20 @@ def _fit(categories: list[str]):
 def learn_toxicity(docs: DataFrame, labels: DataFrame, categories: Sequence[str], fit_rows: int = 8000) -> ToxicityChain | None:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id and a column of 0, 1 or null for each category).
 
-    ``fit_rows`` is about the number of labelled rows that are drawn, by a hash of their id. Without labelled
-    texts there is no model.
+    ``fit_rows`` is about the number of labelled rows that are drawn, by a hash of their id. Rows with a rare answer are
+    drawn more often, up to about ``LEAST_ROWS`` for each. Without labelled texts there is no model.
     """
     targets = F.array(*(F.coalesce(F.col(c).cast("int"), F.lit(-1)) for c in categories)).alias("targets")
     labels = labels.filter(F.col("doc_id").isNotNull())
-    known = labels.count()
-    drawn = (labels.filter(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 20)) < int((1 << 20) * min(1.0, fit_rows / max(1, known))) + 1)
-             .select("doc_id", targets).distinct())
+    answers = [(c, answer) for c in categories for answer in (0, 1)]
+    known, *counts = labels.agg(F.count(F.lit(1)), *(F.count_if(F.col(c).cast("int") == a) for c, a in answers)).first()
+    share = F.greatest(F.lit(min(1.0, fit_rows / max(1, known))), *(
+        F.when(F.col(c).cast("int") == a, min(1.0, LEAST_ROWS / max(1, n))) for (c, a), n in zip(answers, counts)))
+    drawn = (labels.filter(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 20)) < F.floor(share * (1 << 20)) + 1)
+             .select("doc_id", targets, (1 / share).alias("weight")).distinct())
     rows = (docs.select("doc_id", "text").filter(F.col("text").isNotNull()).join(F.broadcast(drawn), "doc_id")
-            .select(F.xxhash64("doc_id", "text").alias("place"), "targets", "text")
-            .mapInArrow(_rows, "place long, targets array<int>, words binary"))
+            .select(F.xxhash64("doc_id", "text").alias("place"), "targets", "weight", "text")
+            .mapInArrow(_rows, "place long, targets array<int>, weight double, words binary"))
     found = rows.repartition(1).mapInPandas(_fit(list(categories)), "words binary, weights array<binary>").collect()
     if not found:
         return None
