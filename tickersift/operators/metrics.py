@@ -26,8 +26,14 @@ def confusion_cells(rows: DataFrame, keys=(), actual: str = "actual", predicted:
     keys = list(keys)
     counts = rows.groupBy(*keys, F.col(actual).alias("actual"), F.col(predicted).alias("predicted")).agg(
         F.count(F.lit(1)).alias("posts"))
+    return all_cells(counts, keys, num_classes, groups)
+
+
+def all_cells(counts: DataFrame, keys=(), num_classes: int = NUM_CLASSES, groups: DataFrame | None = None) -> DataFrame:
+    """``counts`` (keys, actual, predicted, posts) with the cells that it lacks, as 0."""
+    keys = list(keys)
     if groups is None:
-        groups = counts.select(*keys).distinct() if keys else rows.sparkSession.range(1).select()
+        groups = counts.select(*keys).distinct() if keys else counts.sparkSession.range(1).select()
     codes = F.sequence(F.lit(0), F.lit(num_classes - 1))
     grid = (groups.select(*keys, F.explode(codes).alias("actual"))
             .select(*keys, "actual", F.explode(codes).alias("predicted")))

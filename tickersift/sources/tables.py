@@ -35,6 +35,8 @@ ENCODER_STATES_SCHEMA = T.StructType([
     T.StructField("attention_mask", T.ArrayType(T.IntegerType())),
 ])
 
+POST_ENCODINGS_SCHEMA = T.StructType([f for f in ENCODER_STATES_SCHEMA.fields if f.name != "attention_mask"])
+
 REVIEWS_SCHEMA = T.StructType([
     T.StructField("review_id", T.LongType()),
     T.StructField("product_id", T.StringType()),
@@ -81,6 +83,7 @@ SCHEMAS = {
     "unlabelled_posts": UNLABELLED_SCHEMA,
     "member_outputs": MEMBER_OUTPUTS_SCHEMA,
     "encoder_states": ENCODER_STATES_SCHEMA,
+    "post_encodings": POST_ENCODINGS_SCHEMA,
     "reviews": REVIEWS_SCHEMA,
     "sentiment_posts": SENTIMENT_POSTS_SCHEMA,
     "word_vectors": WORD_VECTORS_SCHEMA,
