@@ -241,8 +241,12 @@ def stem(col, suffixes, min_stem: int = 2) -> Column:
     return F.array_join(stem_tokens(tokenize(F.lower(_c(col))), suffixes, min_stem), " ")
 
 
-def letters_only_clean(col, stop_words) -> Column:
+def letters_only_words(col, stop_words) -> Column:
     """Lower-case, anything outside a-z becomes a space, drop empty pieces and stop words."""
     c = F.regexp_replace(F.lower(_c(col)), "[^a-z]", " ")
     words = F.filter(F.split(c, " "), lambda w: w != "")
-    return F.array_join(drop_stop_tokens(words, stop_words), " ")
+    return drop_stop_tokens(words, stop_words)
+
+
+def letters_only_clean(col, stop_words) -> Column:
+    return F.array_join(letters_only_words(col, stop_words), " ")

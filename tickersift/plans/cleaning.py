@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickersift.functions import text as tx
 from tickersift.functions.chain import DEFAULT_STEPS, clean_text
+from tickersift.session import cut_lineage
 from tickersift.sources.posts import current_posts, current_rows
 from tickersift.sources.tables import read_table
 from tickersift.sources.word_resources import read_word_resources, stop_list_table
@@ -108,5 +109,26 @@ def letters_only_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.select("review_id", tx.letters_only_clean("review_text", res.stop_words).alias("text_clean"))
 
 
+def letters_only_roots(spark: SparkSession, data_dir: str, min_stem: int = 2) -> DataFrame:
+    """The words of the letters-only cleaner as lemmas, as stems, and as the stems of their lemmas.
+
+    Each distinct word is reduced once and joined back, so a word of many reviews costs no more than a rare one.
+    """
+    res = read_word_resources(spark, data_dir)
+    reviews = read_table(spark, data_dir, "reviews").select("review_id", "review_text").dropDuplicates(["review_id"])
+    words = cut_lineage(reviews.select("review_id", tx.letters_only_words("review_text", res.stop_words).alias("words")))
+    placed = words.select("review_id", F.posexplode("words").alias("at", "word"))
+    lemma = tx.lemma_of(F.col("word"), res.lexicon, res.lemma_exceptions)
+    roots = (placed.select("word").distinct().select("word", lemma.alias("lemma"))
+             .select("word", "lemma", tx.stem_of(F.col("word"), res.stem_suffixes, min_stem).alias("stem"),
+                     tx.stem_of(F.col("lemma"), res.stem_suffixes, min_stem).alias("lemma_stem")))
+    ordered = F.array_sort(F.collect_list(F.struct("at", "lemma", "stem", "lemma_stem")))
+    reduced = placed.join(roots, "word").groupBy("review_id").agg(ordered.alias("r"))
+    empty = F.when(F.col("words").isNotNull(), "")
+    return words.join(reduced, "review_id", "left").select("review_id", *(
+        F.coalesce(F.array_join(f"r.{one}", " "), empty).alias(many) for one, many in
+        (("lemma", "lemmas"), ("stem", "stems"), ("lemma_stem", "lemma_stems"))))
+
+
 def build_stop_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return stop_list_table(read_table(spark, data_dir, "word_lists"))

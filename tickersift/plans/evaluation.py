@@ -9,12 +9,13 @@ arithmetic on a few rows per member.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickersift.operators import metrics as mt
 from tickersift.operators import votes as vt
+from tickersift.operators.vote_search import candidate_weights, weighted_vote_cells
 from tickersift.plans.profiles import class_share
 from tickersift.session import scratch_path
 from tickersift.sources.posts import current_posts, labelled_corpus, valid_label
@@ -111,6 +112,19 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.balanced_weights(counts)
 
 
+def tune_vote_weights(spark: SparkSession, data_dir: str, drawn: int = 1000, seed: int = 42) -> DataFrame:
+    """Equal weights and ``drawn`` random ones, ranked by the macro F1 of the out-of-fold votes that they give."""
+    members = [r["member"] for r in vt.checked_members(read_table(spark, data_dir, "ensemble_members")).select("member").distinct().collect()]
+    members.sort()
+    weights = candidate_weights(len(members), drawn, seed)
+    cells = mt.all_cells(weighted_vote_cells(rows_with_actual(spark, data_dir), members, weights), ["candidate"])
+    scores = mt.averaged_scores(mt.class_report(cells, ["candidate"]), ["candidate"]).select("candidate", "macro_f1")
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(weights)], "candidate int, weights array<double>")
+    # One row for each candidate, so a single window is small.
+    rank = F.row_number().over(Window.orderBy(F.desc("macro_f1"), "candidate"))
+    return table.join(scores, "candidate").select("candidate", "weights", "macro_f1", rank.cast("int").alias("rank"))
+
+
 def ensemble_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Soft-vote label of every distinct unlabelled post (null when no member scored it)."""
     members = read_table(spark, data_dir, "ensemble_members")
