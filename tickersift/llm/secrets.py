@@ -128,18 +128,21 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, fit_rows: i
 def remove_secrets(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """``docs`` with the secrets among ``findings`` replaced in their texts; all rows and columns stay.
 
-    Only texts with a candidate are matched with findings; the others pass as they are.
+    ``findings`` names all candidates of a text, as :func:`scan_secrets` does. Only texts with a candidate are matched with them; the
+    others pass as they are.
     """
-    flagged = (findings.filter("is_secret").groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-               .agg(F.collect_set("place").alias("_places")))
+    flagged = (findings.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+               .agg(F.max("is_secret").alias("_any"), F.array_sort(F.collect_set(F.struct("place", "is_secret"))).alias("_found"))
+               .filter("_any").select("_id", "_hash", F.col("_found.is_secret").alias("_secret")))
     has_candidate = F.coalesce(F.col("text").rlike(CANDIDATE), F.lit(False))
-    between = F.split("text", CANDIDATE, -1)
-    cleaned = F.concat(between[0], F.array_join(F.transform(
-        F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)),
-        lambda t, i: F.concat(F.when(F.array_contains("_places", i), F.lit(REPLACEMENT)).otherwise(t), F.get(between, i + 1))), ""))
     matched = docs.filter(has_candidate).join(
         flagged, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left")
-    matched = matched.withColumn("text", F.when(F.col("_places").isNotNull(), cleaned).otherwise(F.col("text")))
+    # Everything is paired up by position, so a text with very many candidates takes no longer for each of them.
+    tokens = F.zip_with(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)), F.col("_secret"),
+                        lambda token, secret: F.when(secret, REPLACEMENT).otherwise(token))
+    cleaned = F.array_join(F.flatten(F.zip_with(F.split("text", CANDIDATE, -1), tokens,
+                                                lambda between, token: F.array(between, F.coalesce(token, F.lit(""))))), "")
+    matched = matched.withColumn("text", F.when(F.col("_secret").isNotNull(), cleaned).otherwise(F.col("text")))
     return matched.select(docs.columns).union(docs.filter(~has_candidate))
 
 
