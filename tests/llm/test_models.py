@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import sentence
@@ -43,11 +44,36 @@ def test_count_filter_grows_with_the_texts(documents, monkeypatch):
     want = {r.doc_id: r.score for r in score_texts(table).collect()}
     monkeypatch.setattr(language_model, "SLICE_BITS", 1 << 10)
     monkeypatch.setattr(language_model, "CHUNK", 7)
+    monkeypatch.setattr(language_model, "BROADCAST_BYTES", 1 << 15)  # so that looking up takes several passes
     assert filter_shape(1000)[0] == 1024
     got = {r.doc_id: r.score for r in score_texts(table).collect()}
     assert got.keys() == want.keys() and all(math.isclose(got[d], want[d], rel_tol=0.02) for d in want)
 
 
+def test_scores_equal_those_of_a_plain_bigram_model(documents, texts):
+    rows = [(d, [None, *re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(LOWER)), None]) for d, t in texts]
+    learned = [t for d, t in rows if d is None or d % 5]
+    words, pairs = Counter(w for t in learned for w in t[1:]), Counter(p for t in learned for p in zip(t, t[1:]))
+    total = sum(words.values())
+    unseen = max(sum(n == 1 for n in words.values()), 1) / (total + 1)
+
+    def rough(n):  # a count as its level gives it back
+        return float(language_model.level_counts(np.array([1 + int(math.log(n) / math.log(language_model.STEP) + 1e-9)]))[0]) if n else 0.0
+
+    def log_chance(before, word):
+        alone, context = rough(words[word]), rough(words[before])
+        single = (1 - unseen) * alone / total if alone else unseen
+        weight = language_model.BIGRAM_WEIGHT
+        return math.log10(weight * min(1.0, rough(pairs[before, word]) / context) + (1 - weight) * single if context else single)
+
+    want = sorted((repr(d), sum(log_chance(*p) for p in zip(t, t[1:]))) for d, t in rows)
+    got = score_texts(documents.withColumn("held_out", F.coalesce(F.col("doc_id") % 5 == 0, F.lit(False)))).collect()
+    got = sorted((repr(r.doc_id), r.score) for r in got)
+    assert [d for d, _ in got] == [d for d, _ in want]
+    # An unseen pair may look seen now and then.
+    assert all(math.isclose(a, b, rel_tol=0.02) for (_, a), (_, b) in zip(got, want))
+
+
 def test_languages(spark, documents, nothing):
     rng = random.Random(8)
     kinds = {"a": "ka lo mi ren tu", "b": "sch ung heit ein", "c": "ção ñe oui éa"}

@@ -4,14 +4,15 @@ The filter holds, for an n-gram seen c times, the items (n-gram, 1), (n-gram, 2)
 reader asks for level after level until one is missing; the last one found gives back the count, to within half a
 step. So a bit array replaces a table of all n-grams.
 
-The array grows with the texts and is never in one place. Each chunk of texts sends its distinct n-grams, with their
-counts, to the slices they fall into. One task at a time builds a slice from all that arrived for it, and sends back
-the level of each n-gram.
+The array grows with the texts and is cut into slices, each built by one task from the distinct n-grams that training texts
+have there. To look n-grams up, slices are broadcast to the workers in groups of bounded size. Each group takes one pass over the
+texts, in which every chunk of texts notes the levels of its own n-grams; only these notes are kept from pass to pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,10 @@ PROBES = 4
 #: The array has at least so many slices, and more when a slice would have more than ``SLICE_BITS``.
 SLICES = 256
 SLICE_BITS = 1 << 24
+#: Slices of so many bytes are broadcast together.
+BROADCAST_BYTES = 1 << 26
 #: Texts that are scored together.
-CHUNK = 2000
+CHUNK = 500
 #: Words sent to every worker with their exact counts; all other words are looked up by a join.
 COMMON_WORDS = 300_000
 #: Weight of the bigram estimate against the unigram estimate.
@@ -68,9 +71,19 @@ def _unigram_keys(tokens: np.ndarray) -> np.ndarray:
     return mix(tokens * MULTIPLIERS[4])
 
 
+def slice_numbers(grams: np.ndarray, slices: int) -> np.ndarray:
+    """The slice of each n-gram: the first bits of its hash, so that sorted n-grams are sorted by slice."""
+    return grams >> np.uint64(65 - slices.bit_length())
+
+
+def in_slice(grams: np.ndarray, slices: int) -> np.ndarray:
+    """The next 32 bits of the hash, which stand for the n-gram within its slice; two of a full slice share them once in 2,000 times."""
+    return ((grams << np.uint64(slices.bit_length() - 1)) >> np.uint64(32)).astype(np.uint32)
+
+
 def _places(grams: np.ndarray, level: int | np.ndarray, slice_bits: int) -> Iterator[np.ndarray]:
     """The bits, within its slice, that stand for each n-gram at ``level``."""
-    x = mix(grams + np.asarray(level, np.uint64) * MULTIPLIERS[3])
+    x = mix(mix(grams.astype(np.uint64) * MULTIPLIERS[0]) + np.asarray(level, np.uint64) * MULTIPLIERS[3])
     other = (x >> np.uint64(32)) | np.uint64(1)
     for _ in range(PROBES):
         yield (x & np.uint64(slice_bits - 1)).astype(np.int64)
@@ -132,59 +145,93 @@ def _chunk_tokens(words: bytes, index: bytes, count: int) -> np.ndarray:
     return np.frombuffer(words, np.uint64)[np.frombuffer(index, f"u{len(index) // count}")]
 
 
-def _grams(slices: int):
-    """The distinct n-grams of each chunk, in order, by the slice they fall into, with their counts in training texts."""
-    shift = np.uint64(65 - slices.bit_length())
+def _by_slice(grams: np.ndarray, counts: np.ndarray, slices: int) -> pa.RecordBatch:
+    """Sorted distinct n-grams with their counts, one row for each slice; sorted places are stored as gaps, which are small."""
+    number, first = np.unique(slice_numbers(grams, slices), return_index=True)
+    parts = zip(np.split(in_slice(grams, slices), first[1:]), np.split(counts, first[1:]))
+    packed = [(np.diff(g, prepend=np.uint32(0)).tobytes(), n.astype(np.min_scalar_type(n.max())).tobytes()) for g, n in parts]
+    return pa.RecordBatch.from_arrays([pa.array(number.astype(np.int32)), pa.array([g for g, _ in packed], pa.binary()),
+                                       pa.array([n for _, n in packed], pa.binary())], names=["slice", "gaps", "counts"])
+
 
+def _training_pairs(slices: int):
+    """The distinct bigrams in the training texts of each chunk, by slice."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                chunk, held, sizes, words, index = (batch.column(c)[row].as_py() for c in ("chunk", "held_out", "sizes", "words", "index"))
-                tokens = _chunk_tokens(words, index, sum(sizes))
+                held, sizes, words, index = (batch.column(c)[row].as_py() for c in ("held_out", "sizes", "words", "index"))
                 learn = np.repeat([h is False for h in held], sizes)
-                grams, back = np.unique(np.concatenate([_unigram_keys(tokens), bigrams(tokens)]), return_inverse=True)
-                counts = np.bincount(back, np.concatenate([learn, learn]), len(grams)).astype(np.int64)
-                number, first = np.unique(grams >> shift, return_index=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(number.astype(np.int32)), pa.array(np.full(len(number), chunk)),
-                     pa.array([g.tobytes() for g in np.split(grams, first[1:])], pa.binary()),
-                     pa.array([n.astype(np.min_scalar_type(n.max())).tobytes() for n in np.split(counts, first[1:])], pa.binary())],
-                    names=["slice", "chunk", "grams", "counts"])
+                grams, counts = np.unique(bigrams(_chunk_tokens(words, index, sum(sizes)))[learn], return_counts=True)
+                if len(grams):
+                    yield _by_slice(grams, counts, slices)
+    return run
+
+
+def _training_words(slices: int):
+    """The words of the vocabulary, whose counts are complete already, by slice."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams = _unigram_keys(batch.column("gram").to_numpy().view(np.uint64))
+            order = np.argsort(grams)
+            if len(order):
+                yield _by_slice(grams[order], batch.column("n").to_numpy()[order], slices)
     return run
 
 
-def _levels(slice_bits: int):
-    """Build each slice from the counts of all chunks, then look up the n-grams of each chunk in it."""
-    def answer(number: int, rows: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
-        parts = [np.frombuffer(g, np.uint64) for _, g, _ in rows]
-        counts = np.concatenate([np.frombuffer(n, f"u{len(n) // len(g)}") for g, (_, _, n) in zip(parts, rows)])
+def _build(slice_bits: int):
+    """The bits of each slice, from all rows for it."""
+    def slice_from(rows: list[tuple[bytes, bytes]]) -> bytes:
+        parts = [np.cumsum(np.frombuffer(g, np.uint32), dtype=np.uint32) for g, _ in rows]
+        counts = np.concatenate([np.frombuffer(n, f"u{len(n) // len(g)}") for g, (_, n) in zip(parts, rows)])
         distinct, back = np.unique(np.concatenate(parts), return_inverse=True)
-        total = np.bincount(back, counts, len(distinct))
-        level = stored_levels(slice_of(distinct[total > 0], total[total > 0], slice_bits), distinct)[back]
-        found = np.split(level, np.cumsum([len(g) for g in parts])[:-1])
-        return pa.RecordBatch.from_arrays([pa.array([c for c, _, _ in rows], pa.int64()), pa.array([number] * len(rows), pa.int32()),
-                                           pa.array([v.tobytes() for v in found], pa.binary())], names=["chunk", "slice", "levels"])
+        return slice_of(distinct, np.bincount(back, counts, len(distinct)), slice_bits).tobytes()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("slice", "gaps", "counts"))))
+        for number, own in groupby(rows, key=lambda row: row[0]):
+            bits = slice_from([row[1:] for row in own])
+            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([bits], pa.binary())], names=["slice", "bits"])
+    return run
 
+
+def count_filter(chunks: DataFrame, vocabulary: DataFrame, slices: int, slice_bits: int) -> DataFrame:
+    """(slice, bits) of the log-frequency Bloom filter; slices without an n-gram are left out."""
+    found = "slice int, gaps binary, counts binary"
+    seen = (chunks.select("held_out", "sizes", "words", "index").mapInArrow(_training_pairs(slices), found)
+            .union(vocabulary.mapInArrow(_training_words(slices), found)))
+    return cut_lineage(seen.repartition("slice").sortWithinPartitions("slice").mapInArrow(_build(slice_bits), "slice int, bits binary"))
+
+
+def _look_up(shared, first: int, last: int, slices: int):
+    """The levels of each chunk's distinct n-grams that fall into the slices from ``first`` to before ``last``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, rows = -1, []
         for batch in batches:
-            for number, *row in zip(*(batch.column(c).to_pylist() for c in ("slice", "chunk", "grams", "counts"))):
-                if number != held and rows:
-                    yield answer(held, rows)
-                    rows = []
-                held = number
-                rows.append(row)
-        if rows:
-            yield answer(held, rows)
+            for row in range(batch.num_rows):
+                chunk, sizes, words, index = (batch.column(c)[row].as_py() for c in ("chunk", "sizes", "words", "index"))
+                tokens = _chunk_tokens(words, index, sum(sizes))
+                grams = np.unique(np.concatenate([_unigram_keys(tokens), bigrams(tokens)]))
+                number = slice_numbers(grams, slices)
+                grams = grams[(number >= first) & (number < last)]
+                numbers, starts = np.unique(slice_numbers(grams, slices), return_index=True)
+                levels = [stored_levels(np.frombuffer(shared.value[int(n)], np.uint8), own) if int(n) in shared.value else np.zeros(len(own), np.uint8)
+                          for n, own in zip(numbers, np.split(in_slice(grams, slices), starts[1:]))]
+                yield pa.RecordBatch.from_arrays([pa.array([chunk], pa.int64()), pa.array([first], pa.int32()),
+                                                  pa.array([b"".join(v.tobytes() for v in levels)], pa.binary())], names=["chunk", "first", "levels"])
     return run
 
 
-def with_levels(chunks: DataFrame, slices: int, slice_bits: int) -> DataFrame:
-    """``chunks`` with the levels of their distinct n-grams, slice by slice."""
-    answers = (chunks.mapInArrow(_grams(slices), "slice int, chunk long, grams binary, counts binary")
-               .repartition("slice").sortWithinPartitions("slice")
-               .mapInArrow(_levels(slice_bits), "chunk long, slice int, levels binary"))
-    levels = answers.groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("slice", "levels"))).alias("found"))
+def with_levels(chunks: DataFrame, bits: DataFrame, slices: int, slice_bits: int) -> DataFrame:
+    """``chunks`` with the levels of their distinct n-grams, looked up in one broadcast group of slices after the other."""
+    together = max(1, BROADCAST_BYTES * 8 // slice_bits)
+    found = None
+    for first in range(0, slices, together):
+        group = bits.filter((F.col("slice") >= first) & (F.col("slice") < first + together)).toArrow()
+        shared = bits.sparkSession.sparkContext.broadcast(dict(zip(group["slice"].to_pylist(), group["bits"].to_pylist())))
+        part = cut_lineage(chunks.select("chunk", "sizes", "words", "index").mapInArrow(
+            _look_up(shared, first, first + together, slices), "chunk long, first int, levels binary"))
+        shared.destroy()
+        found = part if found is None else found.union(part)
+    levels = found.groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("first", "levels"))).alias("found"))
     return chunks.join(levels.select("chunk", F.col("found.levels").alias("levels")), "chunk")
 
 
@@ -250,7 +297,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     chunks = cut_lineage(docs.mapInArrow(_chunks, "doc_id array<long>, held_out array<boolean>, sizes array<long>, words binary, index binary")
                          .withColumn("chunk", F.monotonically_increasing_id()))
     tokens = chunks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
-    scored = cut_lineage(with_levels(chunks, *filter_shape(tokens)).mapInArrow(
+    shape = filter_shape(tokens)
+    scored = cut_lineage(with_levels(chunks, count_filter(chunks, vocabulary, *shape), *shape).mapInArrow(
         _score(words[order], common["n"].to_numpy(np.int64)[order], total, distinct, sizes.get(1, 0)),
         "doc_id long, held_out boolean, n_tokens long, common long, common_score double, score double, rare array<long>")
         .withColumn("row", F.monotonically_increasing_id()))
