@@ -209,9 +209,9 @@ def _look_up(shared, first: int, last: int, slices: int):
             for row in range(batch.num_rows):
                 chunk, sizes, words, index = (batch.column(c)[row].as_py() for c in ("chunk", "sizes", "words", "index"))
                 tokens = _chunk_tokens(words, index, sum(sizes))
-                grams = np.unique(np.concatenate([_unigram_keys(tokens), bigrams(tokens)]))
+                grams = np.concatenate([_unigram_keys(tokens), bigrams(tokens)])
                 number = slice_numbers(grams, slices)
-                grams = grams[(number >= first) & (number < last)]
+                grams = np.unique(grams[(number >= first) & (number < last)])  # each pass sorts only its own share
                 numbers, starts = np.unique(slice_numbers(grams, slices), return_index=True)
                 levels = [stored_levels(np.frombuffer(shared.value[int(n)], np.uint8), own) if int(n) in shared.value else np.zeros(len(own), np.uint8)
                           for n, own in zip(numbers, np.split(in_slice(grams, slices), starts[1:]))]
