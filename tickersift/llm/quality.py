@@ -162,8 +162,8 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     estimates = group_estimates(judged)
     distance = judged.join(estimates, "group").withColumn("distance", _distance() / F.col("scale"))
     columns = ["doc_id", *COUNTS, "base_failed"]
-    return (distance.select(*columns, "distance", (F.col("distance") <= chi_square(DEVIATE, len(NAMES))).alias("kept"))
-            .union(counted.filter(failed).select(*columns, F.lit(None).cast("double"), F.lit(False))))
+    return (distance.select(*columns, (F.col("distance") <= chi_square(DEVIATE, len(NAMES))).alias("kept"), "distance")
+            .union(counted.filter(failed).select(*columns, F.lit(False), F.lit(None).cast("double"))))
 
 
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
