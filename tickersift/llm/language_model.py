@@ -101,14 +101,15 @@ def slice_of(grams: np.ndarray, counts: np.ndarray, slice_bits: int) -> np.ndarr
     return array
 
 
-def stored_levels(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """The highest level of each of ``grams`` that a slice holds; 0 for nearly all that were never seen."""
+def stored_levels(bits: np.ndarray, grams: np.ndarray, starts: np.ndarray, slice_bits: int) -> np.ndarray:
+    """The highest level of each of ``grams`` that its slice holds, which starts at that bit; 0 for nearly all that were never seen."""
     level = np.zeros(len(grams), np.uint8)
     active = np.arange(len(grams))
     while len(active):
-        g = grams[active]
+        g, start = grams[active], starts[active]
         found = np.ones(len(g), bool)
-        for at in _places(g, int(level[active[0]]) + 1, len(bits) * 8):
+        for at in _places(g, int(level[active[0]]) + 1, slice_bits):
+            at += start
             found &= (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
         active = active[found]
         level[active] += 1
@@ -202,7 +203,7 @@ def count_filter(chunks: DataFrame, vocabulary: DataFrame, slices: int, slice_bi
     return cut_lineage(seen.repartition("slice").sortWithinPartitions("slice").mapInArrow(_build(slice_bits), "slice int, bits binary"))
 
 
-def _look_up(shared, first: int, last: int, slices: int):
+def _look_up(shared, first: int, last: int, slices: int, slice_bits: int):
     """The levels of each chunk's distinct n-grams that fall into the slices from ``first`` to before ``last``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,23 +213,25 @@ def _look_up(shared, first: int, last: int, slices: int):
                 grams = np.concatenate([_unigram_keys(tokens), bigrams(tokens)])
                 number = slice_numbers(grams, slices)
                 grams = np.unique(grams[(number >= first) & (number < last)])  # each pass sorts only its own share
-                numbers, starts = np.unique(slice_numbers(grams, slices), return_index=True)
-                levels = [stored_levels(np.frombuffer(shared.value[int(n)], np.uint8), own) if int(n) in shared.value else np.zeros(len(own), np.uint8)
-                          for n, own in zip(numbers, np.split(in_slice(grams, slices), starts[1:]))]
+                starts = (slice_numbers(grams, slices).astype(np.int64) - first) * slice_bits
+                levels = stored_levels(shared.value, in_slice(grams, slices), starts, slice_bits)
                 yield pa.RecordBatch.from_arrays([pa.array([chunk], pa.int64()), pa.array([first], pa.int32()),
-                                                  pa.array([b"".join(v.tobytes() for v in levels)], pa.binary())], names=["chunk", "first", "levels"])
+                                                  pa.array([levels.tobytes()], pa.binary())], names=["chunk", "first", "levels"])
     return run
 
 
 def with_levels(chunks: DataFrame, bits: DataFrame, slices: int, slice_bits: int) -> DataFrame:
     """``chunks`` with the levels of their distinct n-grams, looked up in one broadcast group of slices after the other."""
-    together = max(1, BROADCAST_BYTES * 8 // slice_bits)
+    together = min(slices, max(1, BROADCAST_BYTES * 8 // slice_bits))
     found = None
     for first in range(0, slices, together):
         group = bits.filter((F.col("slice") >= first) & (F.col("slice") < first + together)).toArrow()
-        shared = bits.sparkSession.sparkContext.broadcast(dict(zip(group["slice"].to_pylist(), group["bits"].to_pylist())))
+        whole = np.zeros((together, slice_bits // 8), np.uint8)
+        for number, own in zip(group["slice"].to_pylist(), group["bits"]):
+            whole[number - first] = np.frombuffer(own.as_buffer(), np.uint8)
+        shared = bits.sparkSession.sparkContext.broadcast(whole.ravel())
         part = cut_lineage(chunks.select("chunk", "sizes", "words", "index").mapInArrow(
-            _look_up(shared, first, first + together, slices), "chunk long, first int, levels binary"))
+            _look_up(shared, first, first + together, slices, slice_bits), "chunk long, first int, levels binary"))
         shared.destroy()
         found = part if found is None else found.union(part)
     levels = found.groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("first", "levels"))).alias("found"))
