@@ -88,6 +88,26 @@ def test_languages(spark, documents, nothing):
     assert LanguageModel.learn(nothing).predict(documents, ["doc_id"]).filter("lang_pred != 'und'").isEmpty()
 
 
+def test_rare_languages_are_learned(spark):
+    """Two made-up languages, one of them in a hundredth of the rows, and one text with very many copies."""
+    rng = random.Random(8)
+    common = [(sentence(rng, 30), "aa") for _ in range(5000)] + [("one text again and again", "aa")] * 1000
+    rare = [(" ".join("zyx" + "qwv"[rng.randrange(3)] * rng.randint(1, 4) for _ in range(30)), "zz") for _ in range(80)]
+    table = spark.createDataFrame(common + rare[:60], "text string, lang string")
+    model = LanguageModel.learn(table, fit_rows=100)
+    found = model.predict(spark.createDataFrame(common[:50] + rare[60:], "text string, lang string"), ["lang"]).collect()
+    assert all(r.lang == r.lang_pred for r in found)
+
+
+def test_small_groups_are_judged_by_their_language(spark):
+    """Sources with three documents each, where one source has nothing but made-up junk."""
+    rng = random.Random(9)
+    rows = [(i, sentence(rng, rng.randint(30, 300)).capitalize(), "en", f"s{i // 3}") for i in range(300)]
+    rows += [(900 + i, sentence(rng, 60).replace(" ", "### "), "en", "junk") for i in range(3)]
+    got = quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in got if not r.kept} == {900, 901, 902}
+
+
 def test_quality(spark, documents, texts, nothing):
     rng = random.Random(5)
     clean = [(i, sentence(rng, rng.randint(30, 300)).capitalize(), "en", "s") for i in range(400)]

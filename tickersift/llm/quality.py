@@ -4,9 +4,10 @@ Two fixed rules reject texts that are too short or repeat themselves. The others
 statistics lie among the documents of the same language and source: a minimum-covariance-determinant estimate
 describes the middle of each group, and documents far from it by Mahalanobis distance are rejected.
 
-The estimate is refined in rounds. Each round measures all documents of a group against its present centre and
-covariance, and computes both anew from the nearest three quarters. A round is a few aggregations with one row
-for each group, so a group may hold any share of the table.
+The estimate is refined in rounds from several fixed starts. Each round measures all documents of a group against
+its present centres and covariances, and computes them anew from the nearest three quarters; the start that ends
+with the smallest determinant counts. A round is a few aggregations with a row for each group and start, so a group
+may hold any share of the table. The fewer documents a group has, the more its estimate leans on its language's.
 """
 
 from __future__ import annotations
@@ -26,8 +27,12 @@ from tickersift.session import cut_lineage
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 #: Words of a repeated window.
 WINDOW = 5
-#: Groups with fewer documents are described together, by language.
-LEAST_ROWS = 200
+#: The estimate of a language counts as much as this many documents of a group.
+LANGUAGE_WEIGHT = 200
+#: Each group's estimate is refined from its documents' statistics at these quantiles.
+STARTS = (0.25, 0.5, 0.75)
+#: Tables of groups with at most so many rows are broadcast; a row takes under 500 bytes.
+MOST_BROADCAST = 100_000
 #: Share of a group that its estimate describes.
 CORE = 0.75
 ROUNDS = 6
@@ -94,16 +99,16 @@ def chi_square(deviate: float, degrees: int) -> float:
 
 
 def _invert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Centre and inverse covariance of each group from its moments, with no variance under the tolerances."""
+    """Adds the inverse covariance and the logarithm of its determinant, with no variance under the tolerances."""
     floor = np.array(list(TOLERANCES.values())) ** 2
     for rows in batches:
-        mean = rows[[f"m{i}" for i in range(len(NAMES))]].to_numpy()
+        mean = np.array(rows["centre"].tolist()).reshape(-1, len(NAMES))
+        products = np.array(rows["products"].tolist()).reshape(-1, len(_PAIRS))
         covariance = np.zeros((len(rows), len(NAMES), len(NAMES)))
-        for i, j in _PAIRS:
-            covariance[:, i, j] = covariance[:, j, i] = rows[f"p{i}{j}"] - mean[:, i] * mean[:, j]
+        for at, (i, j) in enumerate(_PAIRS):
+            covariance[:, i, j] = covariance[:, j, i] = products[:, at] - mean[:, i] * mean[:, j]
         covariance[:, range(len(NAMES)), range(len(NAMES))] += floor
-        inverse = np.linalg.inv(covariance)
-        yield pd.DataFrame({"group": rows["group"], "centre": list(mean), "inverse": list(inverse.reshape(len(rows), -1))})
+        yield rows.assign(inverse=list(np.linalg.inv(covariance).reshape(len(rows), -1)), volume=np.linalg.slogdet(covariance)[1])
 
 
 def _distance() -> Column:
@@ -112,27 +117,61 @@ def _distance() -> Column:
     return sum((1 if i == j else 2) * off[i] * off[j] * F.col("inverse")[i * len(NAMES) + j] for i, j in _PAIRS)
 
 
+def _described(moments: DataFrame) -> DataFrame:
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in moments.schema)
+    return cut_lineage(moments.mapInPandas(_invert, f"{kinds}, inverse array<double>, volume double"))
+
+
+def compact_cores(rows: DataFrame, small) -> DataFrame:
+    """(group, centre, products): the means and mean products of the most compact core found in each group of ``rows``."""
+    floor = F.array(*(F.lit(float(x)) for x in np.diag([1 / t ** 2 for t in TOLERANCES.values()]).ravel()))
+    quantiles = rows.groupBy("group").agg(*(F.percentile_approx(c, list(STARTS), 1000).alias(c) for c in NAMES))
+    starts = F.array(*(F.struct(F.lit(s).alias("start"), F.array(*(F.col(c)[s] for c in NAMES)).alias("centre"))
+                       for s in range(len(STARTS))))
+    state = cut_lineage(quantiles.select("group", F.inline(starts), floor.alias("inverse")))
+    for _ in range(ROUNDS):
+        measured = rows.join(small(state), "group").withColumn("distance", _distance())
+        cut = measured.groupBy("group", "start").agg(F.percentile_approx("distance", CORE, 1000).alias("cut"))
+        core = measured.join(small(cut), ["group", "start"]).filter("distance <= cut")
+        state = _described(core.groupBy("group", "start").agg(
+            F.array(*(F.avg(c) for c in NAMES)).alias("centre"),
+            F.array(*(F.avg(F.col(NAMES[i]) * F.col(NAMES[j])) for i, j in _PAIRS)).alias("products")))
+    best = F.min_by(F.struct("centre", "products"), F.struct("volume", "start"))
+    return state.groupBy("group").agg(best.alias("core")).select("group", "core.*")
+
+
 def group_estimates(rows: DataFrame) -> DataFrame:
-    """(group, centre, inverse, scale) of the core of each group of ``rows``.
+    """(group, centre, inverse, scale) of each group of ``rows`` (group, language, and the statistics).
 
-    Starts from the coordinates' medians with the tolerances as spread. ``scale`` makes distances comparable to
-    chi-square values: it is what the group's median distance is too large by, 1 at least.
+    A group's moments are blended with those of its language, by its number of documents. ``scale`` makes distances
+    comparable to chi-square values: it is what the median distance is too large by, 1 at least.
     """
-    floor = np.diag([1 / t ** 2 for t in TOLERANCES.values()]).ravel().tolist()
-    state = cut_lineage(rows.groupBy("group").agg(
-        F.array(*(F.percentile_approx(c, 0.5, 1000) for c in NAMES)).alias("centre"),
-        F.array(*map(F.lit, floor)).alias("inverse")))
-    for _ in range(ROUNDS):
-        measured = rows.join(state, "group").withColumn("distance", _distance())
-        cut = measured.groupBy("group").agg(F.percentile_approx("distance", CORE, 1000).alias("cut"))
-        core = measured.join(cut, "group").filter("distance <= cut")
-        moments = core.groupBy("group").agg(
-            *(F.avg(c).alias(f"m{i}") for i, c in enumerate(NAMES)),
-            *(F.avg(F.col(NAMES[i]) * F.col(NAMES[j])).alias(f"p{i}{j}") for i, j in _PAIRS))
-        state = cut_lineage(moments.mapInPandas(_invert, "group string, centre array<double>, inverse array<double>"))
-    middle = (rows.join(state, "group").groupBy("group")
-              .agg(F.percentile_approx(_distance(), 0.5, 1000).alias("middle")))
-    return state.join(middle, "group").withColumn("scale", F.greatest(F.lit(1.0), F.col("middle") / chi_square(0, len(NAMES))))
+    members = rows.select("group", *NAMES).union(rows.select("language", *NAMES))
+    groups = cut_lineage(rows.groupBy("group", "language").agg(F.count(F.lit(1)).alias("size"))
+                         .withColumn("own", F.col("size") / (F.col("size") + LANGUAGE_WEIGHT)))
+    few = len(STARTS) * 2 * groups.count() <= MOST_BROADCAST
+
+    def small(table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if few else table
+
+    def both(table: DataFrame, *columns: str) -> DataFrame:
+        """``groups`` with the ``columns`` of ``table`` for the group, and for its language with the prefix l_."""
+        of_language = table.select(F.col("group").alias("language"), *(F.col(c).alias(f"l_{c}") for c in columns))
+        return groups.join(table.select("group", *columns), "group").join(of_language, "language")
+
+    def blend(own: Column, language: Column) -> Column:
+        return F.col("own") * own + (1 - F.col("own")) * language
+
+    cores = cut_lineage(compact_cores(members, small))
+    blended = both(cores, "centre", "products").select(
+        "group", *(F.zip_with(c, f"l_{c}", blend).alias(c) for c in ("centre", "products")))
+    languages = cores.join(groups.select(F.col("language").alias("group")).distinct(), "group", "left_semi")
+    state = _described(blended.union(languages))
+    middle = cut_lineage(members.join(small(state), "group").groupBy("group")
+                         .agg(F.percentile_approx(_distance(), 0.5, 1000).alias("middle")))
+    scales = both(middle, "middle").select("group", F.greatest(
+        F.lit(1.0), blend(F.col("middle"), F.col("l_middle")) / chi_square(0, len(NAMES))).alias("scale"))
+    return small(state.join(scales, "group").select("group", "centre", "inverse", "scale"))
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
@@ -142,7 +181,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     than 10 words, or more than a fifth of the words in repeated windows), distance (squared, from the group's
     core; null if base_failed) and kept.
 
-    Null and blank texts have no words and fail. A null language or source is a value like others. Repeated rows
+    Null and blank texts have no words and fail. A null language or source counts as an empty one. Repeated rows
     are judged alike. Groups of equal documents have the tolerances as their only spread. An empty table gives an
     empty result.
     """
@@ -152,13 +191,10 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
                                       + ", ".join(f"{c} long" for c in [*COUNTS, "capitals", "lines"])))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     counted = counted.withColumn("base_failed", failed)
-    lang = F.coalesce("lang", F.lit(""))
-    sizes = (counted.filter(~failed).groupBy("lang", "source").agg(F.count(F.lit(1)).alias("size"))
-             .select(F.col("lang").alias("l"), F.col("source").alias("s"),
-                     F.when(F.col("size") >= LEAST_ROWS, F.to_json(F.array(lang, F.coalesce("source", F.lit("")))))
-                     .otherwise(F.to_json(F.array(lang))).alias("group")))
-    judged = (counted.filter(~failed).join(sizes, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")))
-              .select("doc_id", *COUNTS, "base_failed", "group", *(c.alias(n) for n, c in statistics().items())))
+    lang, source = (F.coalesce(c, F.lit("")) for c in ("lang", "source"))
+    judged = counted.filter(~failed).select(
+        "doc_id", *COUNTS, "base_failed", F.to_json(F.array(lang, source)).alias("group"), F.to_json(F.array(lang)).alias("language"),
+        *(c.alias(n) for n, c in statistics().items()))
     estimates = group_estimates(judged)
     distance = judged.join(estimates, "group").withColumn("distance", _distance() / F.col("scale"))
     columns = ["doc_id", *COUNTS, "base_failed"]
