@@ -21,6 +21,8 @@ from tickersift.llm.tables import read_documents
 #: N-grams of 1 to 3 characters are hashed into this many features.
 FEATURES = 1 << 15
 ORDERS = 3
+#: The classifier learns from about this many texts of each language at least, or from all that there are.
+LEAST_OF_LANGUAGE = 400
 UNKNOWN = "und"
 
 
@@ -70,7 +72,7 @@ def _fit(languages: list[str]):
         sample = list(batches)
         if not sum(map(len, sample)):
             return
-        rows = pd.concat(sample).sort_values("place")
+        rows = pd.concat(sample).sort_values(["place", "lang"])
         data = [(np.frombuffer(i, np.uint16).astype(np.int64), np.frombuffer(v, np.float32), code[c])
                 for i, v, c in zip(rows["indices"], rows["values"], rows["lang"])]
         keep = len(data) - len(data) // 5
@@ -101,8 +103,8 @@ class LanguageModel:
     def learn(cls, docs: DataFrame, fit_rows: int = 8000) -> "LanguageModel":
         """Learn from ``docs`` (text, lang). Rows with a null lang or a text without letters teach nothing.
 
-        ``fit_rows`` is about the number of rows that the classifier itself is fitted on; they are drawn by a
-        hash of the text. Frequencies use every row.
+        ``fit_rows`` is about the number of rows that the classifier itself is fitted on, with some more for rare
+        languages; they are drawn by a hash of the text, and equal texts teach once. Frequencies use every row.
         """
         docs = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
         counted = (docs.select("text").mapInArrow(_document_frequencies, "feature long, texts long")
@@ -114,10 +116,13 @@ class LanguageModel:
         idf = (np.log((1 + texts) / (1 + frequency)) + 1).astype(np.float32)
         if not texts:
             return cls([], idf, None)
+        sizes = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
+        languages = sorted(sizes)
+        shares = [min(1.0, max(fit_rows / texts, LEAST_OF_LANGUAGE / sizes[language])) for language in languages]
+        share = F.create_map(*(F.lit(x) for pair in zip(languages, shares) for x in pair))
         drawn = (docs.withColumn("place", F.xxhash64("text", F.lit(5)))
-                 .filter(F.pmod("place", F.lit(1 << 20)) < int((1 << 20) * min(1.0, fit_rows / texts)) + 1)
-                 .filter(F.col("text").rlike(r"\p{L}")))
-        languages = sorted(r[0] for r in docs.select("lang").distinct().collect())
+                 .filter(F.pmod("place", F.lit(1 << 20)) < (1 << 20) * share[F.col("lang")])
+                 .filter(F.col("text").rlike(r"\p{L}")).dropDuplicates(["place", "lang"]))
         fitted = (drawn.select("place", "lang", "text").mapInArrow(_rows(idf), "place long, lang string, indices binary, values binary")
                   .repartition(1).mapInPandas(_fit(languages), "weights binary, temperature double").collect())
         if not fitted:
