@@ -205,3 +205,15 @@ def test_approximate_neighbours_recall(spark, small_dir):
     for (q, n) in truth:
         per_query.setdefault(q, []).append((q, n) in approx)
     assert np.mean([np.mean(v) for v in per_query.values()]) >= 0.9
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_grouped_means_add_up_without_sorting_vectors(spark):
+    rows = spark.createDataFrame([(1, [1.0, 2.0], 1.0), (1, [3.0, 6.0], 3.0), (2, [5.0, 5.0], 0.0)], "g int, vector array<double>, w double")
+    means = vx.weighted_mean(rows, ["g"], weight="w")
+    assert {r.g: (r.vector, r.weight_sum) for r in means.collect()} == {1: ([2.5, 5.0], 4.0), 2: (None, 0.0)}
+    plan = _plan(means)
+    assert "HashAggregate" in plan and "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
