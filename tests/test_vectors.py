@@ -217,3 +217,14 @@ def test_grouped_means_add_up_without_sorting_vectors(spark):
     assert {r.g: (r.vector, r.weight_sum) for r in means.collect()} == {1: ([2.5, 5.0], 4.0), 2: (None, 0.0)}
     plan = _plan(means)
     assert "HashAggregate" in plan and "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
+
+
+def test_document_vectors_keep_every_row_and_read_documents_once(spark):
+    docs = spark.createDataFrame([(1, ["a", "b"]), (1, ["b", "b"]), (2, []), (3, None), (4, ["?"]), (None, ["a"])], "post_id long, tokens array<string>")
+    vectors = spark.createDataFrame([("a", [4.0, 0.0], 0), ("b", [0.0, 4.0], 0)], "word string, vector array<double>, corpus_count long")
+    none = [0.0, 0.0]
+    means = vx.mean_vectors(docs, "post_id", "tokens", vectors, 2)
+    assert sorted((r.post_id or 0, r.vector) for r in means.collect()) == [(0, none), (1, [1.0, 3.0]), (1, [1.0, 3.0]), (2, none), (3, none), (4, none)]
+    for found in (means,):
+        plan = _plan(found)
+        assert "ObjectHashAggregate" not in plan and plan.count("Generate posexplode") == 1 and "SortMergeJoin" not in plan
