@@ -225,6 +225,6 @@ def test_document_vectors_keep_every_row_and_read_documents_once(spark):
     none = [0.0, 0.0]
     means = vx.mean_vectors(docs, "post_id", "tokens", vectors, 2)
     assert sorted((r.post_id or 0, r.vector) for r in means.collect()) == [(0, none), (1, [1.0, 3.0]), (1, [1.0, 3.0]), (2, none), (3, none), (4, none)]
-    for found in (means,):
+    for found in (means, vx.weighted_document_vectors(docs, "post_id", "tokens", vectors, None, 2)):
         plan = _plan(found)
         assert "ObjectHashAggregate" not in plan and plan.count("Generate posexplode") == 1 and "SortMergeJoin" not in plan
