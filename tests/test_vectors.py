@@ -228,3 +228,12 @@ def test_document_vectors_keep_every_row_and_read_documents_once(spark):
     for found in (means, vx.weighted_document_vectors(docs, "post_id", "tokens", vectors, None, 2)):
         plan = _plan(found)
         assert "ObjectHashAggregate" not in plan and plan.count("Generate posexplode") == 1 and "SortMergeJoin" not in plan
+
+
+def test_naive_bayes_parameters_come_from_stored_sums(spark):
+    rows = spark.createDataFrame([(0, [1.0, 2.0]), (0, [3.0, 2.0]), (1, [8.0, 2.0])], "label int, vector array<double>")
+    found = vx.gaussian_nb_parameters(rows, smoothing=1.0)
+    assert "posexplode" not in _plan(found)
+    spread = (9 + 1 + 16) / 3  # of 1, 3 and 8 around their mean, 4
+    assert {(r.label, r.dim): round(r.variance, 9) for r in found.collect()} == {
+        (0, 0): round(1 + spread, 9), (0, 1): round(spread, 9), (1, 0): round(spread, 9), (1, 1): round(spread, 9)}
