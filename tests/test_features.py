@@ -56,3 +56,12 @@ def test_feature_statistics_laws(spark, small_dir):
     desc = {r.name: r.value for r in plans.extractor_description(spark, small_dir).collect()}
     assert desc["ngram_range"] == "1-3" and int(desc["vocabulary_size"]) == stats.count()
     assert math.isclose(float(desc["max_df"]), 0.9)
+
+
+def test_ngrams_are_counted_in_tasks_that_grow_in_number(spark, monkeypatch):
+    monkeypatch.setattr(fx, "DOCUMENTS_PER_TASK", 10)
+    docs = spark.range(95).select(F.col("id").alias("post_id"), F.concat(F.lit("word"), F.col("id") % 7).alias("text"))
+    spread = fx.spread_documents(docs, "post_id")
+    assert spread.rdd.getNumPartitions() == 10 and spread.count() == 95
+    counts = fx.term_counts(fx.corpus_ngrams(spread, "post_id", "text"), "post_id", "ngrams")
+    assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
