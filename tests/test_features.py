@@ -65,3 +65,11 @@ def test_ngrams_are_counted_in_tasks_that_grow_in_number(spark, monkeypatch):
     assert spread.rdd.getNumPartitions() == 10 and spread.count() == 95
     counts = fx.term_counts(fx.corpus_ngrams(spread, "post_id", "text"), "post_id", "ngrams")
     assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_unbounded_vocabulary_is_numbered_without_a_single_window(spark):
+    counts = spark.createDataFrame([(1, "b", 2), (1, "a", 1), (2, "b", 1), (2, "c", 1)], "post_id long, term string, count long")
+    settings = fx.VocabularySettings(max_features=None, min_df=1, max_df=1.0)
+    found = fx.fit_vocabulary(counts, 2, settings)
+    assert {r.term: (r.idx, r.df, r.tf) for r in found.collect()} == {"a": (0, 1, 1), "b": (1, 2, 3), "c": (2, 1, 1)}
+    assert "row_number() windowspecdefinition(term" not in found._jdf.queryExecution().optimizedPlan().toString()

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickersift.functions import text as tx
+from tickersift.operators.ranking import exact_rank
 
 MAX_BROADCAST_TERMS = 2_000_000
 #: A task counts the n-grams of about so many documents, so its memory doesn't grow with the corpus.
@@ -100,9 +101,12 @@ def fit_vocabulary(counts: DataFrame, n_docs: int, settings: VocabularySettings
     lo, hi = _bound(settings.min_df, n_docs), _bound(settings.max_df, n_docs)
     kept = stats.filter((F.col("df") >= lo) & (F.col("df") <= hi))
     if settings.max_features is not None:
+        # At most max_features rows remain, so numbering them in one window is bounded.
         kept = kept.orderBy(F.desc("tf"), F.asc("term")).limit(settings.max_features)
-    # At most max_features rows remain, so numbering them in one window is bounded.
-    idx = (F.row_number().over(Window.orderBy("term")) - 1).cast("int")
+        idx = (F.row_number().over(Window.orderBy("term")) - 1).cast("int")
+    else:
+        kept = exact_rank(kept, [F.asc("term")], rank_col="_rank")
+        idx = F.col("_rank").cast("int")
     return kept.select("term", idx.alias("idx"), F.col("df").cast("long").alias("df"),
                        F.col("tf").cast("long").alias("tf"),
                        smoothed_idf(F.lit(float(n_docs)), F.col("df")).alias("idf"))
