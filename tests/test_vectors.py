@@ -122,6 +122,36 @@ def test_gaussian_naive_bayes_brute_force(spark):
     assert math.isclose(got[(0, 0)].variance, 1.0 + eps) and math.isclose(got[(1, 1)].mean, 10.0)
 
 
+def sparse_points(spark, rows: int, dim: int):
+    """Sparse vectors (id, indices, values) of few whole values, so that many distances tie, with an empty one; and them as a matrix."""
+    rng = np.random.default_rng(3)
+    sizes = np.r_[0, rng.integers(1, 12, rows - 1)]
+    found = [np.unique((rng.random(n) ** 3 * 60).astype(int)) for n in sizes]
+    data = [(i, (f * (dim // 60)).tolist(), rng.integers(1, 4, len(f)).astype(float).tolist()) for i, f in enumerate(found)]
+    matrix = np.zeros((rows, 60))
+    for (i, _, values), f in zip(data, found):
+        matrix[i, f] = values
+    return spark.createDataFrame(data, "id long, indices array<int>, values array<double>"), matrix
+
+
+def brute_force(distances: np.ndarray, k: int) -> list[tuple]:
+    rounded = np.round(distances, 9)
+    order = np.argsort(rounded, axis=1, kind="stable")[:, :k]
+    return [(q, rank + 1, int(c), pytest.approx(rounded[q, c], abs=2e-9)) for q, row in enumerate(order) for rank, c in enumerate(row)]
+
+
+def cosine_distances(matrix: np.ndarray) -> np.ndarray:
+    unit = matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-300)
+    return 1 - unit @ unit.T
+
+
+def test_nearest_of_sparse_vectors_does_not_depend_on_their_dimension(spark):
+    # As matrices these rows would take 48 GB.
+    df, matrix = sparse_points(spark, 3000, 2_000_000)
+    got = nb.nearest(df.filter("id < 300"), df, 4, dim=2_000_000).orderBy("query_id", "rank").collect()
+    assert [tuple(r) for r in got] == brute_force(cosine_distances(matrix)[:300], 4)
+
+
 def test_nearest_matches_brute_force(spark):
     rng = np.random.default_rng(7)
     pts = rng.normal(size=(300, 4))
