@@ -73,3 +73,11 @@ def test_unbounded_vocabulary_is_numbered_without_a_single_window(spark):
     found = fx.fit_vocabulary(counts, 2, settings)
     assert {r.term: (r.idx, r.df, r.tf) for r in found.collect()} == {"a": (0, 1, 1), "b": (1, 2, 3), "c": (2, 1, 1)}
     assert "row_number() windowspecdefinition(term" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_terms_are_made_once_for_their_counts(spark, capsys):
+    docs = spark.createDataFrame([(1, "buy buy sell"), (2, "")], "id long, text string")
+    counts = fx.term_counts(fx.corpus_ngrams(fx.spread_documents(docs, "id"), "id", "text", n_max=1), "id", "ngrams")
+    counts.explain()
+    assert capsys.readouterr().out.count("regexp_extract_all") == 1
+    assert sorted(map(tuple, counts.collect())) == [(1, "buy", 2), (1, "sell", 1)]
