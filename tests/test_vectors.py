@@ -152,6 +152,13 @@ def test_nearest_of_sparse_vectors_does_not_depend_on_their_dimension(spark):
     assert [tuple(r) for r in got] == brute_force(cosine_distances(matrix)[:300], 4)
 
 
+def test_nearest_of_sparse_vectors_by_euclidean_distance(spark):
+    df, matrix = sparse_points(spark, 2000, 1_000_000)
+    distances = np.sqrt(((matrix[:200, None] - matrix[None]) ** 2).sum(axis=2))
+    got = nb.nearest(df.filter("id < 200"), df, 5, "euclidean", dim=1_000_000, block_rows=700).orderBy("query_id", "rank").collect()
+    assert [tuple(r) for r in got] == brute_force(distances, 5)
+
+
 def test_nearest_matches_brute_force(spark):
     rng = np.random.default_rng(7)
     pts = rng.normal(size=(300, 4))
