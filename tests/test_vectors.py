@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_matches_sql
 from tickersift.operators import neighbours as nb
 from tickersift.operators import vectors as vx
+from tickersift.operators.lsh import approximate_nearest
 from tickersift.plans import embeddings, similarity
 
 
@@ -159,6 +160,16 @@ def test_nearest_of_sparse_vectors_by_euclidean_distance(spark):
     assert [tuple(r) for r in got] == brute_force(distances, 5)
 
 
+def test_approximate_nearest_of_sparse_vectors_does_not_depend_on_their_dimension(spark):
+    df, matrix = sparse_points(spark, 2000, 2_000_000)
+    queries = df.filter("id between 1 and 99").select(*[F.col(c).alias(c) for c in df.columns])
+    got = approximate_nearest(queries, df.filter("id > 0"), 3, 2_000_000, 12, 12).orderBy("query_id", "rank").collect()
+    distances = cosine_distances(matrix)
+    distances[:, 0] = np.inf
+    # All terms are keys, so every neighbour with a shared term is found.
+    assert [tuple(r) for r in got] == brute_force(distances[:100], 3)[3:]
+
+
 def test_nearest_matches_brute_force(spark):
     rng = np.random.default_rng(7)
     pts = rng.normal(size=(300, 4))
