@@ -36,3 +36,13 @@ def test_step(spark, step):
 def test_tokens(spark):
     row = spark.createDataFrame([("It's a well-known 3.5% -- up!",)], "text string").select(tx.tokenize("text").alias("t")).first()
     assert row.t == ["It", "'s", "a", "well-known", "3.5", "%", "--", "up", "!"]
+
+
+def test_only_inflected_forms_are_searched_for_a_lemma(spark):
+    lexicon, irregular = ("stock", "loss", "man", "story"), {"rose": ("rise",), "stocks": ("stock",)}
+    forms = tx.inflected_forms(lexicon, irregular)
+    assert {"stocks", "losses", "men", "stories", "rose"} <= set(forms) and not {"stock", "loss", "market"} & set(forms)
+    rows = spark.createDataFrame([([*forms, *lexicon, "market", "s", ""],)], "t array<string>")
+    row = rows.select(tx.lemmatize_tokens(F.col("t"), lexicon, irregular).alias("got"),
+                      F.transform("t", lambda t: tx.lemma_of(t, lexicon, irregular)).alias("want")).first()
+    assert row.got == row.want

@@ -19,8 +19,8 @@ def char_length(col) -> Column:
 
 
 def word_count(col) -> Column:
-    c = tx._c(col)
-    return F.when(c.isNull(), F.lit(None)).otherwise(F.size(tx.whitespace_tokens(c)))
+    # The text may be a long expression, so it is named once; a null has a null count.
+    return F.array_size(tx.whitespace_tokens(col))
 
 
 def lab_word_count(col) -> Column:
