@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import _norm
-from tickersift.plans import cleaning, embeddings, features, profiles
+from tickersift.plans import cleaning, embeddings, features, profiles, reports
 from tickersift.sources.tables import read_table
 
 STAGES = ("raw", "clean")
@@ -187,3 +187,11 @@ def test_word_pairs(spark, tiny_dir, corpus):
             least, word = min((round(cosine(u, middle), 9), w) for w, u in units.items())
             odd.append((i, word, least))
     same_rows(embeddings.odd_word_out(spark, tiny_dir), odd)
+
+
+def test_the_report_cleans_the_corpus_once(spark, tiny_dir, monkeypatch):
+    cleaned = []
+    clean = profiles.clean_text
+    monkeypatch.setattr(profiles, "clean_text", lambda *args: cleaned.append(args) or clean(*args))
+    sections = {r.section for r in reports.preprocessing_analysis_report(spark, tiny_dir).select("section").distinct().collect()}
+    assert len(cleaned) == 1 and {"length_change_by_cleaning", "rank_frequency_curve"} <= sections

@@ -157,15 +157,15 @@ def special_character_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return long.withColumn("pct", F.coalesce(F.try_divide(F.col("total") * 100.0, total), F.lit(0.0)))
 
 
-def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corpus rows with the raw text and the default-cleaned text."""
     res = read_word_resources(spark, data_dir)
     corpus = labelled_corpus(spark, data_dir)
     return corpus.select("post_id", "label", "text", clean_text("text", res).alias("clean"))
 
 
-def length_change_by_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = _staged(spark, data_dir)
+def length_change_by_cleaning(spark: SparkSession, data_dir: str, staged: DataFrame | None = None) -> DataFrame:
+    staged = staged_corpus(spark, data_dir) if staged is None else staged
     long = staged.select(F.inline(F.array(
         F.struct(F.lit("raw").alias("stage"), pf.word_count("text").alias("words")),
         F.struct(F.lit("clean").alias("stage"), pf.word_count("clean").alias("words")))))
@@ -181,8 +181,8 @@ def _stage_words(staged: DataFrame, with_label: bool = False) -> DataFrame:
     return raw.unionByName(clean)
 
 
-def vocabulary_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    words = _stage_words(_staged(spark, data_dir))
+def vocabulary_change(spark: SparkSession, data_dir: str, staged: DataFrame | None = None) -> DataFrame:
+    words = _stage_words(staged_corpus(spark, data_dir) if staged is None else staged)
     per_word = words.groupBy("stage", "word").agg(F.count(F.lit(1)).alias("n"))
     stats = per_word.groupBy("stage").agg(
         F.sum("n").cast("double").alias("total_words"), F.count(F.lit(1)).cast("double").alias("distinct_words"),
@@ -234,20 +234,20 @@ def common_terms(spark: SparkSession, data_dir: str, top_n: int = 20) -> DataFra
 
 
 def common_terms_by_class(spark: SparkSession, data_dir: str, top_n: int = 20) -> DataFrame:
-    staged = _staged(spark, data_dir)
+    staged = staged_corpus(spark, data_dir)
     counts = pf.word_counts(staged, F.filter(F.split("clean", " "), lambda w: w != ""), ["label"])
     return pf.top_words(counts, ["label"], top_n).select("label", F.col("rank").cast("int"), "word", "count")
 
 
-def common_terms_before_after(spark: SparkSession, data_dir: str, top_n: int = 20) -> DataFrame:
-    words = _stage_words(_staged(spark, data_dir), with_label=True)
+def common_terms_before_after(spark: SparkSession, data_dir: str, top_n: int = 20, staged: DataFrame | None = None) -> DataFrame:
+    words = _stage_words(staged_corpus(spark, data_dir) if staged is None else staged, with_label=True)
     counts = words.groupBy("stage", "label", "word").agg(F.count(F.lit(1)).alias("count"))
     return pf.top_words(counts, ["stage", "label"], top_n).select(
         "stage", "label", F.col("rank").cast("int"), "word", "count")
 
 
-def rank_frequency_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    words = _stage_words(_staged(spark, data_dir))
+def rank_frequency_curve(spark: SparkSession, data_dir: str, staged: DataFrame | None = None) -> DataFrame:
+    words = _stage_words(staged_corpus(spark, data_dir) if staged is None else staged)
     counts = words.groupBy("stage", "word").agg(F.count(F.lit(1)).alias("count"))
     ranked = exact_rank(counts, [F.desc("count"), F.asc("word")], group_cols=("stage",))
     return ranked.select("stage", F.col("rank").cast("long"), "word", "count")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickersift.operators import vectors as vx
 from tickersift.plans import embeddings, features, profiles
+from tickersift.session import cut_lineage
 
 
 def as_section(name: str, df: DataFrame) -> DataFrame:
@@ -41,13 +42,15 @@ def corpus_exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preprocessing_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Four sections compare texts before and after cleaning; the corpus is cleaned once for all of them.
+    staged = cut_lineage(profiles.staged_corpus(spark, data_dir))
     return assemble({
-        "length_change_by_cleaning": profiles.length_change_by_cleaning(spark, data_dir),
-        "vocabulary_change": profiles.vocabulary_change(spark, data_dir),
+        "length_change_by_cleaning": profiles.length_change_by_cleaning(spark, data_dir, staged),
+        "vocabulary_change": profiles.vocabulary_change(spark, data_dir, staged),
         "special_character_totals": profiles.special_character_totals(spark, data_dir),
         "cleaning_step_impact": profiles.cleaning_step_impact(spark, data_dir),
-        "common_terms_before_after": profiles.common_terms_before_after(spark, data_dir),
-        "rank_frequency_curve": profiles.rank_frequency_curve(spark, data_dir),
+        "common_terms_before_after": profiles.common_terms_before_after(spark, data_dir, staged=staged),
+        "rank_frequency_curve": profiles.rank_frequency_curve(spark, data_dir, staged),
     })
 
 
