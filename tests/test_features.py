@@ -81,3 +81,11 @@ def test_terms_are_made_once_for_their_counts(spark, capsys):
     counts.explain()
     assert capsys.readouterr().out.count("regexp_extract_all") == 1
     assert sorted(map(tuple, counts.collect())) == [(1, "buy", 2), (1, "sell", 1)]
+
+
+def test_terms_are_added_up_in_tasks_that_grow_in_number(spark, monkeypatch):
+    monkeypatch.setattr(fx, "DOCUMENTS_PER_TERM_TASK", 10)
+    counts = spark.range(95).select(F.col("id").alias("post_id"), F.concat(F.lit("word"), F.col("id") % 7).alias("term"), F.lit(2).alias("count"))
+    found = fx.fit_vocabulary(counts, 95, fx.VocabularySettings(min_df=1, max_df=1.0))
+    assert "hashpartitioning(term" in (plan := found._jdf.queryExecution().executedPlan().toString()) and ", 10), REPARTITION_BY_NUM" in plan
+    assert {r.term: (r.df, r.tf) for r in found.collect()} == {f"word{i}": (14 if i < 4 else 13, 28 if i < 4 else 26) for i in range(7)}

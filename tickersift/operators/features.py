@@ -2,8 +2,8 @@
 
 Documents stay sparse end to end as rows ``(doc, idx, value)``. Per-document work (term counts, norms) is
 grouped by the document id; the corpus views come out of a ``post_id`` aggregation, so these groupings
-reuse that hash partitioning and add no shuffle. Fitting a vocabulary is one aggregation by term with
-map-side partial counts, so a very common term costs one partial row per task, not one row per post.
+reuse that hash partitioning and add no shuffle. Fitting a vocabulary is one aggregation by term, dealt over
+a number of tasks that grows with the documents, so the distinct terms that one task holds do not.
 The fitted vocabulary is capped (``max_features``), which is the size bound that lets it be broadcast.
 """
 
@@ -20,6 +20,8 @@ from tickersift.operators.ranking import exact_rank
 MAX_BROADCAST_TERMS = 2_000_000
 #: A task counts the n-grams of about so many documents, so its memory doesn't grow with the corpus.
 DOCUMENTS_PER_TASK = 10_000
+#: Terms are added up by one task for so many documents.
+DOCUMENTS_PER_TERM_TASK = 40_000
 
 
 def terms(col, stop_words=()) -> Column:
@@ -98,7 +100,8 @@ def fit_vocabulary(counts: DataFrame, n_docs: int, settings: VocabularySettings
                    doc_col: str = "post_id") -> DataFrame:
     """Keep min_df <= df <= max_df (an int is a count, a float a fraction of ``n_docs``), then the
     ``max_features`` terms of largest total count (ties by term); idx numbers them in term order."""
-    stats = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("count").alias("tf"))
+    dealt = counts.select("term", "count").repartition(1 + n_docs // DOCUMENTS_PER_TERM_TASK, "term")
+    stats = dealt.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("count").alias("tf"))
     lo, hi = _bound(settings.min_df, n_docs), _bound(settings.max_df, n_docs)
     kept = stats.filter((F.col("df") >= lo) & (F.col("df") <= hi))
     if settings.max_features is not None:
