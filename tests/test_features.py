@@ -89,3 +89,13 @@ def test_terms_are_added_up_in_tasks_that_grow_in_number(spark, monkeypatch):
     found = fx.fit_vocabulary(counts, 95, fx.VocabularySettings(min_df=1, max_df=1.0))
     assert "hashpartitioning(term" in (plan := found._jdf.queryExecution().executedPlan().toString()) and ", 10), REPARTITION_BY_NUM" in plan
     assert {r.term: (r.df, r.tf) for r in found.collect()} == {f"word{i}": (14 if i < 4 else 13, 28 if i < 4 else 26) for i in range(7)}
+
+
+def test_weights_are_normalised_in_tasks_that_grow_in_number(spark, monkeypatch):
+    monkeypatch.setattr(fx, "DOCUMENTS_PER_TERM_TASK", 2)
+    settings = fx.VocabularySettings(max_features=10, min_df=1, max_df=1.0, n_max=1)
+    vectors = plans.FittedBagOfWords(_docs(spark, ["buy buy sell", "sell", "buy", "wait", ""]), (), settings).tfidf_vectors()
+    plan = vectors._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(post_id") == 1 and ", 3), REPARTITION_BY_NUM" in plan
+    norms = vectors.groupBy("post_id").agg(F.sum(F.col("value") ** 2).alias("n2")).collect()
+    assert len(norms) == 4 and all(math.isclose(r.n2, 1) for r in norms)
