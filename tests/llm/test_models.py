@@ -15,6 +15,7 @@ from tickersift.llm.language_model import filter_shape, score_texts
 from tickersift.llm.quality import quality_verdicts
 from tickersift.llm.secrets import REPLACEMENT, remove_secrets, scan_secrets
 from tickersift.llm.toxicity import learn_toxicity, score_toxicity
+from tickersift.session import cut_lineage
 
 LOWER = str.maketrans({chr(65 + i): chr(97 + i) for i in range(26)})
 
@@ -44,12 +45,23 @@ def test_count_filter_grows_with_the_texts(documents, monkeypatch):
     want = {r.doc_id: r.score for r in score_texts(table).collect()}
     monkeypatch.setattr(language_model, "SLICE_BITS", 1 << 10)
     monkeypatch.setattr(language_model, "CHUNK", 7)
-    monkeypatch.setattr(language_model, "BROADCAST_BYTES", 1 << 15)  # so that looking up takes several passes
+    monkeypatch.setattr(language_model, "BROADCAST_BYTES", 1 << 15)  # so that few words are sent to every worker
     assert filter_shape(1000)[0] == 1024
     got = {r.doc_id: r.score for r in score_texts(table).collect()}
     assert got.keys() == want.keys() and all(math.isclose(got[d], want[d], rel_tol=0.02) for d in want)
 
 
+def test_texts_are_read_equally_often_whatever_the_filter(documents, monkeypatch):
+    stored = []
+    monkeypatch.setattr(language_model, "cut_lineage", lambda rows: stored.append(rows) or cut_lineage(rows))
+    table = documents.filter("doc_id < 100").withColumn("held_out", F.col("doc_id") % 5 == 0)
+    assert score_texts(table).count() == table.count()
+    once = len(stored)
+    monkeypatch.setattr(language_model, "SLICE_BITS", 1 << 10)
+    monkeypatch.setattr(language_model, "BROADCAST_BYTES", 1 << 15)
+    assert score_texts(table).count() == table.count() and len(stored) == 2 * once
+
+
 def test_scores_equal_those_of_a_plain_bigram_model(documents, texts):
     rows = [(d, [None, *re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(LOWER)), None]) for d, t in texts]
     learned = [t for d, t in rows if d is None or d % 5]

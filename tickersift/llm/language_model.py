@@ -4,9 +4,9 @@ The filter holds, for an n-gram seen c times, the items (n-gram, 1), (n-gram, 2)
 reader asks for level after level until one is missing; the last one found gives back the count, to within half a
 step. So a bit array replaces a table of all n-grams.
 
-The array grows with the texts and is cut into slices, each built by one task from the distinct n-grams that training texts
-have there. To look n-grams up, slices are broadcast to the workers in groups of bounded size. Each group takes one pass over the
-texts, in which every chunk of texts notes the levels of its own n-grams; only these notes are kept from pass to pass.
+The array grows with the texts and is cut into slices. Each chunk of texts sends its distinct n-grams to their slices, with how often
+its training texts have them. One task builds a slice from all counts and answers each chunk with the levels of its n-grams there. So
+neither the array nor the texts are ever sent around whole, and the work grows no faster than the texts.
 """
 
 from __future__ import annotations
@@ -31,12 +31,10 @@ PROBES = 4
 #: The array has at least so many slices, and more when a slice would have more than ``SLICE_BITS``.
 SLICES = 256
 SLICE_BITS = 1 << 24
-#: Slices of so many bytes are broadcast together.
-BROADCAST_BYTES = 1 << 26
 #: Texts that are scored together.
-CHUNK = 500
-#: Words sent to every worker with their exact counts; all other words are looked up by a join.
-COMMON_WORDS = 300_000
+CHUNK = 1000
+#: Common words, of 16 bytes each, that are sent to every worker with their exact counts; all other words are looked up by a join.
+BROADCAST_BYTES = 4_800_000
 #: Weight of the bigram estimate against the unigram estimate.
 BIGRAM_WEIGHT = 0.2
 
@@ -60,13 +58,6 @@ def bigrams(tokens: np.ndarray) -> np.ndarray:
     return mix(np.concatenate([_END, tokens[:-1]]) * MULTIPLIERS[1] + tokens * MULTIPLIERS[2])
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the token hashes of each batch before they are shuffled."""
-    for batch in in_slices(batches, 4000):
-        found, counts = np.unique(np.concatenate([text_tokens(t) for t in batch.column("text").to_pylist()]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["gram", "n"])
-
-
 def _unigram_keys(tokens: np.ndarray) -> np.ndarray:
     return mix(tokens * MULTIPLIERS[4])
 
@@ -101,15 +92,14 @@ def slice_of(grams: np.ndarray, counts: np.ndarray, slice_bits: int) -> np.ndarr
     return array
 
 
-def stored_levels(bits: np.ndarray, grams: np.ndarray, starts: np.ndarray, slice_bits: int) -> np.ndarray:
-    """The highest level of each of ``grams`` that its slice holds, which starts at that bit; 0 for nearly all that were never seen."""
+def stored_levels(bits: np.ndarray, grams: np.ndarray, slice_bits: int) -> np.ndarray:
+    """The highest level of each of ``grams`` that their slice holds; 0 for nearly all that were never seen."""
     level = np.zeros(len(grams), np.uint8)
     active = np.arange(len(grams))
     while len(active):
-        g, start = grams[active], starts[active]
+        g = grams[active]
         found = np.ones(len(g), bool)
         for at in _places(g, int(level[active[0]]) + 1, slice_bits):
-            at += start
             found &= (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
         active = active[found]
         level[active] += 1
@@ -129,112 +119,101 @@ def filter_shape(tokens: int) -> tuple[int, int]:
     return slices, size // slices
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """``numbers`` compressed, their lowest bytes first: the highest ones are mostly equal."""
+    return pa.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T).tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, kind: np.dtype, count: int) -> np.ndarray:
+    parts = np.frombuffer(pa.decompress(packed, count * kind.itemsize, "zstd"), np.uint8)
+    return np.ascontiguousarray(parts.reshape(kind.itemsize, count).T).view(kind)[:, 0]
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each chunk of texts: their ids, their sizes, the distinct tokens and where each of them stands."""
     for batch in in_slices(batches, CHUNK):
         texts = [text_tokens(t) for t in batch.column("text").to_pylist()]
-        words, index = np.unique(np.concatenate(texts), return_inverse=True)
+        words, index, counts = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+        order = np.argsort(-counts, kind="stable")  # common words get small numbers, which take less room compressed
+        number = np.empty(len(words), np.min_scalar_type(len(words)))
+        number[order] = np.arange(len(words))
         whole = pa.array([0, len(texts)], pa.int32())
         yield pa.RecordBatch.from_arrays(
             [*(pa.ListArray.from_arrays(whole, batch.column(c)) for c in ("doc_id", "held_out")),
              pa.ListArray.from_arrays(whole, pa.array([len(t) for t in texts], pa.int64())),
-             pa.array([words.tobytes()]), pa.array([index.astype(np.min_scalar_type(len(words))).tobytes()])],
+             pa.array([words[order].tobytes()]), pa.array([_packed(number[index])])],
             names=["doc_id", "held_out", "sizes", "words", "index"])
 
 
-def _chunk_tokens(words: bytes, index: bytes, count: int) -> np.ndarray:
-    return np.frombuffer(words, np.uint64)[np.frombuffer(index, f"u{len(index) // count}")]
+def _read_chunk(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The size of each text of a chunk, whether each of its tokens is learned from, the distinct tokens, and the number of each token."""
+    sizes = batch.column("sizes")[row].values.to_numpy()
+    learn = np.array([held is False for held in batch.column("held_out")[row].as_py()], bool)
+    words = np.frombuffer(batch.column("words")[row].as_py(), np.uint64)
+    index = _unpacked(batch.column("index")[row].as_py(), np.min_scalar_type(len(words)), int(sizes.sum()))
+    return sizes, np.repeat(learn, sizes), words, index
 
 
-def _by_slice(grams: np.ndarray, counts: np.ndarray, slices: int) -> pa.RecordBatch:
-    """Sorted distinct n-grams with their counts, one row for each slice; sorted places are stored as gaps, which are small."""
-    number, first = np.unique(slice_numbers(grams, slices), return_index=True)
-    parts = zip(np.split(in_slice(grams, slices), first[1:]), np.split(counts, first[1:]))
-    packed = [(np.diff(g, prepend=np.uint32(0)).tobytes(), n.astype(np.min_scalar_type(n.max())).tobytes()) for g, n in parts]
-    return pa.RecordBatch.from_arrays([pa.array(number.astype(np.int32)), pa.array([g for g, _ in packed], pa.binary()),
-                                       pa.array([n for _, n in packed], pa.binary())], names=["slice", "gaps", "counts"])
+def _training_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often the training texts of each chunk have each token."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            _, learn, words, index = _read_chunk(batch, row)
+            counts = np.bincount(index[learn], minlength=len(words))
+            yield pa.RecordBatch.from_arrays([pa.array(words[counts > 0].view(np.int64)), pa.array(counts[counts > 0])], names=["gram", "n"])
 
 
-def _training_pairs(slices: int):
-    """The distinct bigrams in the training texts of each chunk, by slice."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                held, sizes, words, index = (batch.column(c)[row].as_py() for c in ("held_out", "sizes", "words", "index"))
-                learn = np.repeat([h is False for h in held], sizes)
-                grams, counts = np.unique(bigrams(_chunk_tokens(words, index, sum(sizes)))[learn], return_counts=True)
-                if len(grams):
-                    yield _by_slice(grams, counts, slices)
-    return run
+def _distinct_grams(words: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams of a chunk in ascending order, and where in it the unigram of each word and the bigram that ends with each token are."""
+    pairs, of_token = np.unique(bigrams(words[index]), return_inverse=True)  # an end stands before each text's first word
+    grams = np.concatenate([_unigram_keys(words), pairs])
+    order = np.argsort(grams)
+    place = np.empty(len(grams), np.int64)
+    place[order] = np.arange(len(grams))
+    return grams[order], place[:len(words)], place[len(words):][of_token]
 
 
-def _training_words(slices: int):
-    """The words of the vocabulary, whose counts are complete already, by slice."""
+def _by_slice(slices: int):
+    """One row for each chunk and slice: the chunk's n-grams there and their counts in training texts; places are stored as gaps, which are small."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = _unigram_keys(batch.column("gram").to_numpy().view(np.uint64))
-            order = np.argsort(grams)
-            if len(order):
-                yield _by_slice(grams[order], batch.column("n").to_numpy()[order], slices)
+            for row in range(batch.num_rows):
+                _, learn, words, index = _read_chunk(batch, row)
+                grams, alone, pairs = _distinct_grams(words, index)
+                counts = np.bincount(pairs[learn], minlength=len(grams))
+                counts[alone] += np.bincount(index[learn], minlength=len(words))
+                number, first = np.unique(slice_numbers(grams, slices), return_index=True)
+                parts = zip(np.split(in_slice(grams, slices), first[1:]), np.split(counts, first[1:]))
+                packed = [(len(g), _packed(np.diff(g, prepend=np.uint32(0))), n.astype(np.min_scalar_type(n.max())).tobytes()) for g, n in parts]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(number.astype(np.int32)), pa.array(np.repeat(batch.column("chunk")[row].as_py(), len(number))),
+                     *map(pa.array, zip(*packed), (pa.int32(), pa.binary(), pa.binary()))],
+                    names=["slice", "chunk", "size", "gaps", "counts"])
     return run
 
 
-def _build(slice_bits: int):
-    """The bits of each slice, from all rows for it."""
-    def slice_from(rows: list[tuple[bytes, bytes]]) -> bytes:
-        parts = [np.cumsum(np.frombuffer(g, np.uint32), dtype=np.uint32) for g, _ in rows]
-        counts = np.concatenate([np.frombuffer(n, f"u{len(n) // len(g)}") for g, (_, n) in zip(parts, rows)])
-        distinct, back = np.unique(np.concatenate(parts), return_inverse=True)
-        return slice_of(distinct, np.bincount(back, counts, len(distinct)), slice_bits).tobytes()
-
+def _slice_levels(slice_bits: int):
+    """Build each slice from all rows for it, and look up the n-grams of each of these rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("slice", "gaps", "counts"))))
+        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("slice", "chunk", "size", "gaps", "counts"))))
         for number, own in groupby(rows, key=lambda row: row[0]):
-            bits = slice_from([row[1:] for row in own])
-            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([bits], pa.binary())], names=["slice", "bits"])
+            _, chunks, sizes, gaps, counts = zip(*own)
+            parts = [np.cumsum(_unpacked(g, np.dtype(np.uint32), n), dtype=np.uint32) for g, n in zip(gaps, sizes)]
+            seen = np.concatenate([np.frombuffer(c, f"u{len(c) // n}") for c, n in zip(counts, sizes)])
+            grams, back = np.unique(np.concatenate(parts), return_inverse=True)
+            total = np.bincount(back, seen, len(grams))
+            bits = slice_of(grams[total > 0], total[total > 0], slice_bits)
+            levels = np.split(stored_levels(bits, grams, slice_bits)[back], np.cumsum(sizes)[:-1])
+            yield pa.RecordBatch.from_arrays([pa.array(chunks, pa.int64()), pa.array([number] * len(chunks), pa.int32()),
+                                              pa.array([own.tobytes() for own in levels], pa.binary())], names=["chunk", "slice", "levels"])
     return run
 
 
-def count_filter(chunks: DataFrame, vocabulary: DataFrame, slices: int, slice_bits: int) -> DataFrame:
-    """(slice, bits) of the log-frequency Bloom filter; slices without an n-gram are left out."""
-    found = "slice int, gaps binary, counts binary"
-    seen = (chunks.select("held_out", "sizes", "words", "index").mapInArrow(_training_pairs(slices), found)
-            .union(vocabulary.mapInArrow(_training_words(slices), found)))
-    return cut_lineage(seen.repartition("slice").sortWithinPartitions("slice").mapInArrow(_build(slice_bits), "slice int, bits binary"))
-
-
-def _look_up(shared, first: int, last: int, slices: int, slice_bits: int):
-    """The levels of each chunk's distinct n-grams that fall into the slices from ``first`` to before ``last``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                chunk, sizes, words, index = (batch.column(c)[row].as_py() for c in ("chunk", "sizes", "words", "index"))
-                tokens = _chunk_tokens(words, index, sum(sizes))
-                grams = np.concatenate([_unigram_keys(tokens), bigrams(tokens)])
-                number = slice_numbers(grams, slices)
-                grams = np.unique(grams[(number >= first) & (number < last)])  # each pass sorts only its own share
-                starts = (slice_numbers(grams, slices).astype(np.int64) - first) * slice_bits
-                levels = stored_levels(shared.value, in_slice(grams, slices), starts, slice_bits)
-                yield pa.RecordBatch.from_arrays([pa.array([chunk], pa.int64()), pa.array([first], pa.int32()),
-                                                  pa.array([levels.tobytes()], pa.binary())], names=["chunk", "first", "levels"])
-    return run
-
-
-def with_levels(chunks: DataFrame, bits: DataFrame, slices: int, slice_bits: int) -> DataFrame:
-    """``chunks`` with the levels of their distinct n-grams, looked up in one broadcast group of slices after the other."""
-    together = min(slices, max(1, BROADCAST_BYTES * 8 // slice_bits))
-    found = None
-    for first in range(0, slices, together):
-        group = bits.filter((F.col("slice") >= first) & (F.col("slice") < first + together)).toArrow()
-        whole = np.zeros((together, slice_bits // 8), np.uint8)
-        for number, own in zip(group["slice"].to_pylist(), group["bits"]):
-            whole[number - first] = np.frombuffer(own.as_buffer(), np.uint8)
-        shared = bits.sparkSession.sparkContext.broadcast(whole.ravel())
-        part = cut_lineage(chunks.select("chunk", "sizes", "words", "index").mapInArrow(
-            _look_up(shared, first, first + together, slices, slice_bits), "chunk long, first int, levels binary"))
-        shared.destroy()
-        found = part if found is None else found.union(part)
-    levels = found.groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("first", "levels"))).alias("found"))
+def with_levels(chunks: DataFrame, slices: int, slice_bits: int) -> DataFrame:
+    """``chunks`` with the levels that the log-frequency Bloom filter of all training texts has for their distinct n-grams."""
+    sent = chunks.select("chunk", "held_out", "sizes", "words", "index").mapInArrow(_by_slice(slices), "slice int, chunk long, size int, gaps binary, counts binary")
+    answers = sent.repartition("slice").sortWithinPartitions("slice").mapInArrow(_slice_levels(slice_bits), "chunk long, slice int, levels binary")
+    levels = answers.groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("slice", "levels"))).alias("found"))
     return chunks.join(levels.select("chunk", F.col("found.levels").alias("levels")), "chunk")
 
 
@@ -246,25 +225,23 @@ def _score(words: np.ndarray, counts: np.ndarray, total: int, distinct: int, onc
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                chunk = {c: batch.column(c)[row] for c in batch.schema.names}
-                sizes = chunk["sizes"].values.to_numpy()
-                tokens = _chunk_tokens(chunk["words"].as_py(), chunk["index"].as_py(), int(sizes.sum()))
-                keys, pair_keys = _unigram_keys(tokens), bigrams(tokens)  # an end stands before each text's first word
-                grams = np.unique(np.concatenate([keys, pair_keys]))
-                seen = level_counts(np.frombuffer(b"".join(chunk["levels"].as_py()), np.uint8))
-                alone, pairs = seen[np.searchsorted(grams, keys)], seen[np.searchsorted(grams, pair_keys)]
+                sizes, _, own, index = _read_chunk(batch, row)
+                _, of_word, of_token = _distinct_grams(own, index)
+                seen = level_counts(np.frombuffer(b"".join(batch.column("levels")[row].as_py()), np.uint8))
+                alone, pairs = seen[of_word][index], seen[of_token]
                 starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
                 context = np.concatenate((alone[-1:], alone[:-1]))
                 single = np.where(alone > 0, (1 - unseen) * alone / max(total, 1), unseen)
                 both = np.where(context > 0, np.minimum(1.0, pairs / np.maximum(context, 1)), 0.0)
                 score = np.log10(np.where(context > 0, BIGRAM_WEIGHT * both + (1 - BIGRAM_WEIGHT) * single, single))
-                at = np.minimum(np.searchsorted(words, tokens), max(0, len(words) - 1))
-                common = words[at] == tokens if len(words) else np.zeros(len(tokens), bool)
-                known = np.where(common, add_one[at], 0.0) if len(words) else np.zeros(len(tokens))
-                rare = tokens[~common].view(np.int64)
+                at = np.minimum(np.searchsorted(words, own), max(0, len(words) - 1))
+                is_common = words[at] == own if len(words) else np.zeros(len(own), bool)
+                common = is_common[index]
+                known = np.where(is_common, add_one[at], 0.0)[index] if len(words) else np.zeros(len(index))
+                rare = own[index[~common]].view(np.int64)
                 ends = np.cumsum(np.add.reduceat(~common, starts))
                 yield pa.RecordBatch.from_arrays(
-                    [chunk["doc_id"].values, chunk["held_out"].values, pa.array(sizes, pa.int64()),
+                    [batch.column("doc_id")[row].values, batch.column("held_out")[row].values, pa.array(sizes, pa.int64()),
                      pa.array(np.add.reduceat(common.astype(np.int64), starts)), pa.array(np.add.reduceat(known, starts)),
                      pa.array(np.add.reduceat(score, starts)),
                      pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), pa.array(rare))],
@@ -283,12 +260,13 @@ def score_texts(docs: DataFrame) -> DataFrame:
     are scored each on their own. An empty table gives an empty result. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "held_out")
-    training = docs.filter(~F.col("held_out"))
-    vocabulary = cut_lineage(training.select("text").mapInArrow(_counted, "gram long, n long")
+    chunks = cut_lineage(docs.mapInArrow(_chunks, "doc_id array<long>, held_out array<boolean>, sizes array<long>, words binary, index binary")
+                         .withColumn("chunk", F.monotonically_increasing_id()))
+    vocabulary = cut_lineage(chunks.select("held_out", "sizes", "words", "index").mapInArrow(_training_words, "gram long, n long")
                              .groupBy("gram").agg(F.sum("n").alias("n")))
     sizes = {r["n"]: r["count"] for r in vocabulary.groupBy("n").count().collect()}  # as many rows as different counts
     total, distinct = sum(n * c for n, c in sizes.items()), sum(sizes.values())
-    least, room = 1 + max(sizes, default=0), COMMON_WORDS
+    least, room = 1 + max(sizes, default=0), BROADCAST_BYTES // 16
     for n in sorted(sizes, reverse=True):
         room -= sizes[n]
         if room < 0:
@@ -297,11 +275,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     common = vocabulary.filter(F.col("n") >= least).toPandas()
     words = common["gram"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
-    chunks = cut_lineage(docs.mapInArrow(_chunks, "doc_id array<long>, held_out array<boolean>, sizes array<long>, words binary, index binary")
-                         .withColumn("chunk", F.monotonically_increasing_id()))
     tokens = chunks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
-    shape = filter_shape(tokens)
-    scored = cut_lineage(with_levels(chunks, count_filter(chunks, vocabulary, *shape), *shape).mapInArrow(
+    scored = cut_lineage(with_levels(chunks, *filter_shape(tokens)).mapInArrow(
         _score(words[order], common["n"].to_numpy(np.int64)[order], total, distinct, sizes.get(1, 0)),
         "doc_id long, held_out boolean, n_tokens long, common long, common_score double, score double, rare array<long>")
         .withColumn("row", F.monotonically_increasing_id()))
